@@ -186,17 +186,19 @@ def rolling_trend(
 
 
 def daily_totals(
-    rows: DataFrame, by: Sequence[str], low: dt.date, high: dt.date, date: str = "transaction_date"
+    rows: DataFrame, by: Sequence[str], low: dt.date | None = None, high: dt.date | None = None,
+    date: str = "transaction_date",
 ) -> DataFrame:
-    """Rows between ``low`` and ``high`` reduced to one ``net_sales`` sum per group and day.
+    """Rows reduced to one ``net_sales`` sum and ``rows`` count per group and day.
 
-    A day's sum is null only when all its amounts are null, so every time
-    measure gives the same answer on these sums as on the raw rows.
+    ``low`` and ``high`` bound the days when given. A day's sum is null only
+    when all its amounts are null, so every time measure gives the same
+    answer on these sums as on the raw rows.
     """
-    return (
-        rows.where(F.col(date).between(F.lit(low), F.lit(high)))
-        .groupBy(*by, F.col(date).alias(date))
-        .agg(F.sum("net_sales").alias("net_sales"))
+    if low is not None and high is not None:
+        rows = rows.where(F.col(date).between(F.lit(low), F.lit(high)))
+    return rows.groupBy(*by, F.col(date).alias(date)).agg(
+        F.sum("net_sales").alias("net_sales"), F.count(F.lit(1)).alias("rows")
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import REVENUE_ACCOUNTS, blank_add, ratio, sum_money, week_start
@@ -532,6 +532,13 @@ def pnl_report(spark: SparkSession, source_dir: str, brand: str | None = None, r
     Filters on brand, region and location restrict the locations; the date
     range restricts the sums, and its last day (default the calendar end)
     anchors the current-week and rolling-average measures.
+
+    Each fact is read once. Sales are reduced to one row per location and
+    day, then to one row per level group and Monday week, where conditional
+    sums keep the in-range total, the anchor week and the rolling range
+    apart; a last aggregate per level group finishes every sales measure.
+    Costs are rolled up per level group from one ledger pass, and the two
+    sides are stacked and folded per group, never joined.
     """
     model = PnlModel.from_folder(spark, source_dir)
     start, end = as_date(start), as_date(end)
@@ -543,62 +550,95 @@ def pnl_report(spark: SparkSession, source_dir: str, brand: str | None = None, r
         costs = costs.where(F.col("region") == F.lit(region))
     if location_key is not None:
         costs = costs.where(F.col("location_key") == F.lit(location_key))
-    if start is not None:
-        sales = sales.where(F.col("transaction_date") >= F.lit(start))
-        costs = costs.where(F.col("posting_date") >= F.lit(start))
-    if end is not None:
-        sales = sales.where(F.col("transaction_date") <= F.lit(end))
-        costs = costs.where(F.col("posting_date") <= F.lit(end))
-    levels = ["brand", "location_key"]
-    sums = _pnl_rollup(sales, costs, levels)
-    level = F.when(F.col("_gid") == 3, F.lit("total")).when(F.col("_gid") == 1, F.lit("brand")).otherwise(F.lit("location"))
-    sums = sums.withColumn("level", level).drop("_gid")
+    in_range = _between("posting_date", start, end)
+    costs = costs.where(in_range) if in_range is not None else costs
 
     span = model.calendar_span()
-    keys = ["level", "brand", "location_key"]
-    if span is None:
-        return sums.select(*keys, "net_sales", "cogs", "labor", "prime_cost_pct",
-                           F.lit(None).cast("decimal(38,2)").alias("current_week_sales"),
-                           F.lit(None).cast("double").alias("avg_weekly_sales"))
-    anchor = end or span[1]
-    week = anchor_week(span[0], span[1], anchor)
-    reach = rolling_range(span[0], span[1], anchor)
-    lows = [d for d in (week, reach[0] if reach else None) if d is not None]
-    highs = [d for d in ((week + dt.timedelta(days=6)) if week else None, reach[1] if reach else None) if d is not None]
-    timed = _filtered_sales(model, ("brand",), brand, region, location_key)
-    if lows:
-        daily = daily_totals(timed, ["brand", "location_key"], min(lows), max(highs))
-    else:
-        daily = daily_totals(empty_like(timed), ["brand", "location_key"], span[0], span[1])
-    cw = _timed_levels(daily, span, anchor, "current")
-    ra = _timed_levels(daily, span, anchor, "rolling")
-    on = [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys]
-    out = sums.alias("s").join(cw.alias("t"), on[0] & on[1] & on[2], "left").select("s.*", "t.current_week_sales")
-    on = [F.col(f"s.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys]
-    out = out.alias("s").join(ra.alias("t"), on[0] & on[1] & on[2], "left").select("s.*", "t.avg_weekly_sales")
-    return out.select(*keys, "net_sales", "cogs", "labor", "prime_cost_pct", "current_week_sales", "avg_weekly_sales")
-
-
-def _timed_levels(daily: DataFrame, span: tuple[dt.date, dt.date], anchor: dt.date, which: str) -> DataFrame:
-    """Current-week sales or the rolling average at total, brand and location level.
-
-    ``daily`` holds one sum per location and day; every level reads the same
-    daily aggregate, so its shuffle is computed once and reused.
+    anchor = (end or span[1]) if span else None
+    week = anchor_week(span[0], span[1], anchor) if span else None
+    current = (max(week, span[0]), min(week + dt.timedelta(days=6), span[1])) if week else None
+    reach = rolling_range(span[0], span[1], anchor) if span else None
+
+    # Read every sales day any measure needs, and no other.
+    timed = [r for r in (current, reach) if r is not None]
+    if start is not None or end is not None:
+        low = None if start is None else min([start, *(r[0] for r in timed)])
+        high = None if end is None else max([end, *(r[1] for r in timed)])
+        sales = sales.where(_between("transaction_date", low, high))
+    daily = daily_totals(sales, ["brand", "location_key"]).withColumnsRenamed({"net_sales": "_s", "rows": "_n"})
+    return _level_pnl(daily, costs, start, end, current, reach)
+
+
+def _between(date: str, low: dt.date | None, high: dt.date | None) -> Column | None:
+    """``low <= date <= high`` with open ends; None when both ends are open."""
+    cond = None
+    if low is not None:
+        cond = F.col(date) >= F.lit(low)
+    if high is not None:
+        upper = F.col(date) <= F.lit(high)
+        cond = upper if cond is None else cond & upper
+    return cond
+
+
+def _in(date: str, bounds: tuple[dt.date, dt.date] | None) -> Column:
+    return F.col(date).between(F.lit(bounds[0]), F.lit(bounds[1])) if bounds else F.lit(False)
+
+
+def _level() -> Column:
+    return (
+        F.when(F.grouping("brand") == 1, F.lit("total"))
+        .when(F.grouping("location_key") == 1, F.lit("brand"))
+        .otherwise(F.lit("location"))
+    )
+
+
+def _level_pnl(daily: DataFrame, costs: DataFrame, start: dt.date | None, end: dt.date | None,
+               current: tuple[dt.date, dt.date] | None, reach: tuple[dt.date, dt.date] | None) -> DataFrame:
+    """Fold daily sales and cost rows into the P&L rows of every level group.
+
+    ``daily`` has ``brand, location_key, transaction_date, _s, _n`` (day sum
+    and row count); ``costs`` holds the ledger rows already limited to the
+    range. A group is reported when any sales row or posting falls in range.
     """
-    rows = daily
-    out = None
-    for level, by in (("total", []), ("brand", ["brand"]), ("location", ["brand", "location_key"])):
-        if which == "current":
-            part = current_week(rows, by, span, as_of=anchor).withColumnRenamed("net_sales", "current_week_sales")
-            value = "current_week_sales"
-        else:
-            part = rolling_average(rows, by, span, anchor)
-            value = "avg_weekly_sales"
-        part = part.select(
-            F.lit(level).alias("level"),
-            (F.col("brand") if "brand" in by else F.lit(None).cast("string")).alias("brand"),
-            (F.col("location_key") if "location_key" in by else F.lit(None).cast("bigint")).alias("location_key"),
-            value,
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    date = "transaction_date"
+    summed = _between(date, start, end)
+    summed = F.lit(True) if summed is None else summed
+    weekly = daily.groupingSets(
+        [["_week"], ["brand", "_week"], ["brand", "location_key", "_week"]],
+        "brand", "location_key", week_start(date).alias("_week"),
+    ).agg(
+        _level().alias("level"),
+        F.sum(F.when(summed, F.col("_s"))).alias("_in_s"),
+        F.sum(F.when(summed, F.col("_n"))).alias("_in_n"),
+        F.sum(F.when(_in(date, current), F.col("_s"))).alias("_cw_s"),
+        F.sum(F.when(_in(date, current), F.col("_n"))).alias("_cw_n"),
+        F.sum(F.when(_in(date, reach), F.col("_s"))).alias("_r_s"),
+    )
+    sales = weekly.groupBy("level", "brand", "location_key").agg(
+        sum_money("_in_s").alias("net_sales"),
+        F.sum("_in_n").alias("_rows"),
+        F.when(F.sum("_cw_n") > 0, sum_money("_cw_s")).alias("current_week_sales"),
+        sum_money("_r_s").alias("_range_s"),
+        F.count("_r_s").alias("_weeks"),
+    )
+    cost_levels = costs.rollup("brand", "location_key").agg(
+        _level().alias("level"),
+        sum_money("cogs_amount").alias("cogs"),
+        sum_money("labor_amount").alias("labor"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    stacked = sales.unionByName(cost_levels, allowMissingColumns=True)
+    keys = ["level", "brand", "location_key"]
+    out = stacked.groupBy(*keys).agg(
+        sum_money("net_sales").alias("net_sales"),
+        sum_money("cogs").alias("cogs"),
+        sum_money("labor").alias("labor"),
+        sum_money("current_week_sales").alias("current_week_sales"),
+        F.sum("_range_s").alias("_range_s"),
+        F.sum("_weeks").alias("_weeks"),
+        F.sum("_rows").alias("_rows"),
+    )
+    return out.where(F.col("_rows") > 0).select(
+        *keys, "net_sales", "cogs", "labor", prime_cost_pct().alias("prime_cost_pct"), "current_week_sales",
+        F.when(F.col("_weeks") > 0, ratio("_range_s", "_weeks")).alias("avg_weekly_sales"),
+    )
