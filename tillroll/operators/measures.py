@@ -151,36 +151,35 @@ def rolling_trend(
 ) -> DataFrame:
     """The rolling average with every calendar day as its anchor: ``(by..., date, avg_weekly_sales)``.
 
-    Rows are first reduced to daily sums per group, so the window only sees
-    one row per group and day. Each group gets a dense daily spine from its
-    first sale to 27 days after its last (within the calendar), and one
-    window per group slides a ``days``-day range frame over it: the frame sum
-    is the sales in range and the number of distinct weeks among days with a
-    non-null sum is the divisor. Days with no value (no counted week in
-    range) are left out. The window is partitioned by the group, never global.
+    Rows are first reduced to daily sums per group, so the windows only see
+    one row per group and day. A window per group pairs each sales day with
+    the next one; the day then stands for itself and the following days up
+    to the next sales day, ``days - 1`` days later or the calendar end,
+    whichever comes first (any later day has no sale in range). A second
+    window over the same partitioning slides a ``days``-day range frame: the
+    frame sum is the sales in range and the number of distinct weeks among
+    days with a non-null sum is the divisor. Both windows are partitioned by
+    the group, never global, and share one shuffle.
     """
     start, end = span
     daily = (
         rows.where(F.col(date).between(F.lit(start), F.lit(end)))
-        .groupBy(*by, F.col(date).alias("date"))
+        .groupBy(*by, F.col(date).alias("_day"))
         .agg(F.sum("net_sales").alias("_s"))
         .where(F.col("_s").isNotNull())
     )
-    bounds = daily.groupBy(*by).agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    spine = bounds.select(
-        *by,
-        F.explode(
-            F.sequence("_first", F.least(F.date_add("_last", days - 1), F.lit(end)))
-        ).alias("date"),
-        F.lit(None).cast(daily.schema["_s"].dataType).alias("_s"),
-        F.lit(True).alias("_spine"),
+    following = F.lead("_day").over(Window.partitionBy(*by).orderBy("_day"))
+    last = F.least(F.coalesce(F.date_sub("_next", 1), F.lit(end)), F.date_add("_day", days - 1), F.lit(end))
+    spine = (
+        daily.withColumn("_next", following)
+        .select(*by, "_day", "_s", F.explode(F.sequence("_day", last)).alias("date"))
+        .select(*by, "date", F.when(F.col("date") == F.col("_day"), F.col("_s")).alias("_s"))
     )
-    stacked = daily.withColumn("_spine", F.lit(False)).unionByName(spine)
     frame = Window.partitionBy(*by).orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
     weeks = F.size(F.collect_set(F.when(F.col("_s").isNotNull(), week_start("date"))).over(frame))
     return (
-        stacked.select(*by, "date", "_spine", F.sum("_s").over(frame).alias("_total"), weeks.alias("_weeks"))
-        .where(F.col("_spine") & (F.col("_weeks") > 0))
+        spine.select(*by, "date", F.sum("_s").over(frame).alias("_total"), weeks.alias("_weeks"))
+        .where(F.col("_weeks") > 0)
         .select(*by, "date", ratio("_total", "_weeks").alias("avg_weekly_sales"))
     )
 
@@ -202,6 +201,42 @@ def daily_totals(
     )
 
 
+def week_measures(
+    daily: DataFrame,
+    by: Sequence[str],
+    current: tuple[dt.date, dt.date] | None,
+    reach: tuple[dt.date, dt.date] | None,
+    date: str = "transaction_date",
+) -> DataFrame:
+    """Current-week sales and the rolling range's sums per group, from day sums in one pass.
+
+    ``daily`` holds ``net_sales`` and ``rows`` per group and day (see
+    :func:`daily_totals`). ``current`` is the anchor week's days and
+    ``reach`` the rolling range, both already clipped to the calendar. Day
+    sums become group-week sums with the two ranges kept apart by
+    conditional sums, then one row per group:
+
+    * ``current_week_sales``: the anchor week's sum; null when the group has
+      no row that week (``_current_rows`` is 0) or only null amounts;
+    * ``sales_in_range`` and ``weeks``: the total and number of weeks whose
+      in-range sum is non-null, the two terms of the rolling average.
+    """
+    def within(bounds: tuple[dt.date, dt.date] | None) -> Column:
+        return F.col(date).between(F.lit(bounds[0]), F.lit(bounds[1])) if bounds else F.lit(False)
+
+    weekly = daily.groupBy(*by, week_start(date).alias("_week")).agg(
+        F.sum(F.when(within(current), F.col("net_sales"))).alias("_cw_s"),
+        F.sum(F.when(within(current), F.col("rows"))).alias("_cw_n"),
+        F.sum(F.when(within(reach), F.col("net_sales"))).alias("_r_s"),
+    )
+    return weekly.groupBy(*by).agg(
+        F.when(F.sum("_cw_n") > 0, sum_money("_cw_s")).alias("current_week_sales"),
+        F.coalesce(F.sum("_cw_n"), F.lit(0)).alias("_current_rows"),
+        sum_money("_r_s").alias("sales_in_range"),
+        F.count("_r_s").alias("weeks"),
+    )
+
+
 def week_anchor_days(trend: DataFrame, span: tuple[dt.date, dt.date]) -> DataFrame:
     """Keep the trend rows anchored at each week's last calendar day (Sunday or the calendar end)."""
     _, end = span

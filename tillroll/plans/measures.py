@@ -25,6 +25,7 @@ from tillroll.operators.measures import (
     rolling_trend,
     sales_by,
     week_anchor_days,
+    week_measures,
 )
 from tillroll.plans.common import as_date, empty_like
 from tillroll.plans.model import PnlModel
@@ -506,21 +507,39 @@ def rolling_avg_trend_weekly(spark: SparkSession, source_dir: str, start: Date =
 
 def current_week_vs_rolling_avg(spark: SparkSession, source_dir: str, as_of: Date = None, start: Date = None,
                                 end: Date = None) -> DataFrame:
-    """Dashboard card: current-week sales beside the rolling average at the same date, per location."""
+    """Dashboard card: current-week sales beside the rolling average at the same date, per location.
+
+    Both measures come from one pass: sales are reduced to location-day sums
+    over the days either measure needs, then to location-week sums that keep
+    the anchor week and the rolling range apart.
+    """
     model = PnlModel.from_folder(spark, source_dir)
     span = _span(model, start, end)
-    rows = model.conformed()
     if span is None:
-        span = (dt.date.min, dt.date.min)
-        rows = empty_like(rows)
+        out = model.conformed().where(F.lit(False)).select(
+            "location_key", F.col("net_sales").cast("decimal(38,2)").alias("current_week_sales"),
+            F.lit(None).cast("double").alias("avg_weekly_sales"),
+        )
+        return out.withColumn("ratio", ratio("current_week_sales", "avg_weekly_sales"))
     anchor = as_date(as_of) or span[1]
-    cw = current_week(rows, ["location_key"], span, as_of=anchor).select(
-        "location_key", F.col("net_sales").alias("current_week_sales")
-    )
-    ra = rolling_average(rows, ["location_key"], span, anchor).select("location_key", "avg_weekly_sales")
+    week = anchor_week(span[0], span[1], anchor)
+    current = (max(week, span[0]), min(week + dt.timedelta(days=6), span[1])) if week else None
+    reach = rolling_range(span[0], span[1], anchor)
+    timed = [r for r in (current, reach) if r is not None]
+    rows = model.conformed()
+    if timed:
+        rows = rows.where(F.col("transaction_date").between(
+            F.lit(min(r[0] for r in timed)), F.lit(max(r[1] for r in timed))))
+    else:
+        rows = rows.where(F.lit(False))
+    out = week_measures(daily_totals(rows, ["location_key"]), ["location_key"], current, reach)
     return (
-        cw.join(ra, "location_key", "full")
-        .select("location_key", "current_week_sales", "avg_weekly_sales")
+        out.where((F.col("_current_rows") > 0) | (F.col("weeks") > 0))
+        .select(
+            "location_key",
+            "current_week_sales",
+            F.when(F.col("weeks") > 0, ratio("sales_in_range", "weeks")).alias("avg_weekly_sales"),
+        )
         .withColumn("ratio", ratio("current_week_sales", "avg_weekly_sales"))
     )
 
