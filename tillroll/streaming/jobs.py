@@ -28,8 +28,9 @@ from tillroll.operators.conform import POS_FEEDS, Feed, normalize_feed
 from tillroll.operators.dimension import CODE_COLUMNS
 from tillroll.operators.ledger import classify_accounts
 from tillroll.operators.measures import prime_cost_pct
+from tillroll.plans.conformance import DIMENSION_COLUMNS
 from tillroll.plans.model import PnlModel
-from tillroll.sources.extracts import landing_pattern
+from tillroll.sources.extracts import Extracts, landing_pattern
 from tillroll.sources.schemas import EXTRACTS, NET_MONEY
 from tillroll.streaming.merge import KeyedTable, merge_batches
 
@@ -72,6 +73,19 @@ def _run(spark: SparkSession, landing_dir: str | None, source_dir: str, state_di
     )
 
 
+def _stored_model(spark: SparkSession, source_dir: str, run: StreamRun) -> PnlModel:
+    """The model with its repaired dimension written once under the job's state folder.
+
+    The dimension is the static side of every stream-static join, and Spark
+    evaluates a static side again in each micro-batch. Reading a stored copy
+    keeps the crosswalk repair out of the per-batch work.
+    """
+    extracts = Extracts.read(spark, source_dir)
+    path = run.table("dimension")
+    PnlModel(spark, extracts).dimension.select(*DIMENSION_COLUMNS).write.mode("overwrite").parquet(path)
+    return PnlModel(spark, extracts, dimension=spark.read.parquet(path))
+
+
 def _resolved_stream(model: PnlModel, run: StreamRun, feed: Feed, attributes: Sequence[str] = ()) -> DataFrame:
     """One POS stream joined to the (static) dimension lookup by its code."""
     rows = normalize_feed(run.source(model.spark, feed.table), feed)
@@ -106,8 +120,8 @@ def streaming_conformed_sales(spark: SparkSession, source_dir: str, landing_dir:
     restart from the checkpoint neither loses nor repeats rows. Late rows
     are ordinary appends: nothing is dropped.
     """
-    model = PnlModel.from_folder(spark, source_dir)
     run = _run(spark, landing_dir, source_dir, state_dir, max_files_per_trigger, "streaming_conformed_sales")
+    model = _stored_model(spark, source_dir, run)
     sink = run.table("conformed_sales")
     writer = (
         _conformed_stream(model, run)
@@ -127,8 +141,8 @@ def weekly_sales_table(path: str) -> KeyedTable:
 def streaming_weekly_sales_upsert(spark: SparkSession, source_dir: str, landing_dir: str | None = None,
                                   state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a stored location-week sales table current by merging each POS micro-batch into it."""
-    model = PnlModel.from_folder(spark, source_dir)
     run = _run(spark, landing_dir, source_dir, state_dir, max_files_per_trigger, "streaming_weekly_sales")
+    model = _stored_model(spark, source_dir, run)
     table = weekly_sales_table(run.table("weekly_sales"))
 
     def totals(batch: DataFrame) -> DataFrame:
@@ -154,8 +168,8 @@ def weekly_costs_table(path: str) -> KeyedTable:
 def streaming_ledger_costs_by_week(spark: SparkSession, source_dir: str, landing_dir: str | None = None,
                                    state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep weekly COGS and labor per location current by merging each ledger micro-batch."""
-    model = PnlModel.from_folder(spark, source_dir)
     run = _run(spark, landing_dir, source_dir, state_dir, max_files_per_trigger, "streaming_ledger_costs")
+    model = _stored_model(spark, source_dir, run)
     table = weekly_costs_table(run.table("weekly_costs"))
 
     def totals(batch: DataFrame) -> DataFrame:
@@ -196,8 +210,8 @@ def streaming_weekly_pnl(spark: SparkSession, source_dir: str, landing_dir: str
     rows carry costs) and each micro-batch's sums are merged into the stored
     table; prime cost % is recomputed from the merged sums on every write.
     """
-    model = PnlModel.from_folder(spark, source_dir)
     run = _run(spark, landing_dir, source_dir, state_dir, max_files_per_trigger, "streaming_weekly_pnl")
+    model = _stored_model(spark, source_dir, run)
     table = weekly_pnl_table(run.table("weekly_pnl"))
     sales = _conformed_stream(model, run, ("brand",)).select(
         "brand", "location_key", F.col("transaction_date").alias("date"), "net_sales",
@@ -241,8 +255,8 @@ def streaming_orphan_monitor(spark: SparkSession, source_dir: str, landing_dir:
     the quarantine partition named by its batch id, replacing any earlier
     attempt of the same batch, then merges its totals into the totals table.
     """
-    model = PnlModel.from_folder(spark, source_dir)
     run = _run(spark, landing_dir, source_dir, state_dir, max_files_per_trigger, "streaming_orphan_monitor")
+    model = _stored_model(spark, source_dir, run)
     table = orphan_totals_table(run.table("orphan_totals"))
     for feed in POS_FEEDS:
         raw = run.source(spark, feed.table)
@@ -291,8 +305,8 @@ def streaming_weekly_sales_with_watermark(
     has already closed are dropped. Weeks still open when the input ends stay
     in state until later data moves the watermark.
     """
-    model = PnlModel.from_folder(spark, source_dir)
     run = _run(spark, landing_dir, source_dir, state_dir, max_files_per_trigger, "streaming_weekly_watermark")
+    model = _stored_model(spark, source_dir, run)
     sink = run.table("weekly_sales_closed")
     # Windows of seven days starting on Mondays (the epoch is a Thursday).
     week = F.window("event_time", "7 days", "7 days", "4 days")

@@ -23,7 +23,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import blank_add
 
 
 @dataclass(frozen=True)
@@ -71,20 +70,23 @@ class KeyedTable:
 
     def _merge(self, spark: SparkSession, totals: DataFrame, batch_id: int) -> None:
         # The touched partitions are bounded by the partition column's domain
-        # (weeks of the calendar, feeds), not by the data volume.
+        # (weeks of the calendar, feeds), not by the data volume, so they are
+        # listed on the driver and every later read prunes to them.
+        part = F.col(self.partition)
         touched = [r[0] for r in totals.select(self.partition).distinct().collect()]
         if not touched:
             return
         stored = self.read(spark)
         if stored is not None:
-            stored = stored.where(F.col(self.partition).isin(touched))
-            done = stored.where(F.col("_batch") == batch_id).select(self.partition).distinct()
-            kept = stored.join(done, self.partition, "left_semi").select(*self.columns(), "_batch")
-            base = stored.join(done, self.partition, "left_anti").select(*self.keys, *self.measures)
-            fresh = totals.join(done, self.partition, "left_anti")
+            stored = stored.where(part.isin(touched))
+            # Partitions this batch id already wrote: a replay after a failure.
+            done = [r[0] for r in stored.where(F.col("_batch") == batch_id).select(self.partition).distinct().collect()]
+            kept = stored.where(part.isin(done)).select(*self.columns(), "_batch") if done else None
+            base = stored.where(~part.isin(done)) if done else stored
+            fresh = totals.where(~part.isin(done)) if done else totals
+            merged = self._add(base.select(*self.keys, *self.measures), fresh)
         else:
-            kept, base, fresh = None, None, totals
-        merged = fresh if base is None else self._add(base, fresh)
+            kept, merged = None, totals
         for name, expr in self.derived:
             merged = merged.withColumn(name, expr())
         merged = merged.select(*self.columns(), F.lit(batch_id).cast("bigint").alias("_batch"))
@@ -98,18 +100,10 @@ class KeyedTable:
         )
 
     def _add(self, base: DataFrame, fresh: DataFrame) -> DataFrame:
-        b = base.select(*self.keys, *[F.col(m).alias(f"_b_{m}") for m in self.measures])
-        f = fresh.select(*self.keys, *[F.col(m).alias(f"_f_{m}") for m in self.measures])
-        on = [b[k].eqNullSafe(f[k]) for k in self.keys]
-        cond = on[0]
-        for c in on[1:]:
-            cond = cond & c
-        joined = b.join(f, cond, "full")
-        keys = [F.coalesce(b[k], f[k]).alias(k) for k in self.keys]
+        """Stored and batch rows stacked and summed per key; null only when neither side has a value."""
         types = {m: fresh.schema[m].dataType for m in self.measures}
-        return joined.select(
-            *keys, *[blank_add(f"_b_{m}", f"_f_{m}").cast(types[m]).alias(m) for m in self.measures]
-        )
+        stacked = base.select(*self.keys, *self.measures).unionByName(fresh.select(*self.keys, *self.measures))
+        return stacked.groupBy(*self.keys).agg(*[F.sum(m).cast(types[m]).alias(m) for m in self.measures])
 
 
 def merge_batches(table: KeyedTable, totals: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
