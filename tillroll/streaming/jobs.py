@@ -313,13 +313,15 @@ def streaming_weekly_sales_with_watermark(
     closed = (
         _conformed_stream(model, run)
         .where(F.col("transaction_date").isNotNull())
-        .withColumn("event_time", F.col("transaction_date").cast("timestamp"))
+        # Midnight UTC of the business date, whatever the session time zone.
+        .withColumn("event_time", F.timestamp_seconds(F.unix_date("transaction_date").cast("bigint") * 86400))
         .withWatermark("event_time", f"{lateness_days} days")
         .groupBy("location_key", week.alias("week"))
         .agg(F.count(F.lit(1)).alias("transactions"), sum_money("net_sales").alias("net_sales"))
         .select(
             "location_key",
-            F.to_date(F.col("week.start")).alias("week_start_date"),
+            F.date_from_unix_date(F.floor(F.unix_seconds(F.col("week.start")) / 86400).cast("int"))
+            .alias("week_start_date"),
             "transactions",
             "net_sales",
         )
