@@ -33,37 +33,46 @@ def _conflict_error(key: Column) -> Column:
     )
 
 
-def crosswalk_codes(crosswalk: DataFrame, key: str = KEY, code: str = "qu_store_code") -> DataFrame:
-    """One row per crosswalk key with its single code.
+def _code_summary(crosswalk: DataFrame, key: str, code: str) -> DataFrame:
+    """Per non-null key: smallest and largest code and whether a null code occurs.
 
-    Exact repeats collapse. A key with two different codes (a null code counts
-    as a code) makes any job that reads the result fail; the check travels
-    with the plan, so it costs no extra pass. Rows with a null key can never
-    match a location and are left out.
+    Two different codes show as ``_lo != _hi``; no distinct count is needed,
+    so the summary is one aggregate with map-side partial results.
     """
-    grouped = (
+    return (
         crosswalk.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(
-            F.count_distinct(code).alias("_codes"),
+            F.min(code).alias("_lo"),
+            F.max(code).alias("_hi"),
             F.max(F.col(code).isNull().cast("int")).alias("_null_code"),
-            F.max(code).alias("_code"),
         )
     )
-    conflict = (F.col("_codes") + F.col("_null_code")) > 1
-    return grouped.select(
-        key, F.when(conflict, _conflict_error(F.col(key))).otherwise(F.col("_code")).alias(code)
+
+
+def _conflict() -> Column:
+    """More than one code for a key, a null code counting as a code."""
+    two_codes = F.coalesce(F.col("_lo") != F.col("_hi"), F.lit(False))
+    null_and_code = (F.col("_null_code") == 1) & F.col("_hi").isNotNull()
+    return two_codes | null_and_code
+
+
+def crosswalk_codes(crosswalk: DataFrame, key: str = KEY, code: str = "qu_store_code") -> DataFrame:
+    """One row per crosswalk key with its single code.
+
+    Exact repeats collapse. A key with two different codes (a null code counts
+    as a code) makes any job that reads the result fail; the check travels
+    with the plan, so it costs no extra pass. Rows with a null key can never
+    match a location and are left out.
+    """
+    return _code_summary(crosswalk, key, code).select(
+        key, F.when(_conflict(), _conflict_error(F.col(key))).otherwise(F.col("_hi")).alias(code)
     )
 
 
 def crosswalk_conflicts(crosswalk: DataFrame, key: str = KEY, code: str = "qu_store_code") -> DataFrame:
     """Crosswalk keys that map to more than one code (null counting as a code)."""
-    return (
-        crosswalk.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg((F.count_distinct(code) + F.max(F.col(code).isNull().cast("int"))).alias("codes"))
-        .where(F.col("codes") > 1)
-    )
+    return _code_summary(crosswalk, key, code).where(_conflict()).select(key)
 
 
 def backfill_dimension(dim: DataFrame, codes: DataFrame, key: str = KEY, column: str = "qu_store_code") -> DataFrame:
