@@ -6,6 +6,8 @@ Settings are ordinary Spark configuration keys, so they can be given with
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Written tables, stream checkpoints and lineage cuts go here, because every
-    executor and the driver can reach it. There is no fallback to a local
-    folder: on a cluster that would lose data with the machine.
+    executor and the driver can reach it. A session that runs in one process
+    (master ``local[...]``) gets a new folder when none is set; on a cluster a
+    machine-local folder would lose data with the machine, so the job fails.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
