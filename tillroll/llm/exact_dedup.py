@@ -57,9 +57,10 @@ def same_bytes(snapshot: DataFrame, batch: DataFrame, hits: DataFrame, id_col: s
     """The hits (sha256, old_id, new_id) whose two texts are equal byte for byte."""
 
     def texts(docs: DataFrame, of: str) -> DataFrame:
-        own = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias(f"{of}_text"))
-        wanted = hits.select("sha256", F.col(of).alias("_wanted"))
-        return own.join(wanted, F.col("_id") == F.col("_wanted")).select("sha256", f"{of}_text")
+        # The ids alone pick the texts, as so narrow a table is broadcast far longer than one with digests.
+        own = docs.select(F.col(id_col).alias(of), F.coalesce(F.col(text_col), F.lit("")).alias(f"{of}_text"))
+        picked = own.join(hits.select(of).withColumnRenamed(of, "_wanted"), F.col(of) == F.col("_wanted"), "left_semi")
+        return picked.join(hits.select("sha256", of), of).select("sha256", f"{of}_text")
 
     both = texts(snapshot, "old_id").join(texts(batch, "new_id"), "sha256")
     return both.where(F.col("old_id_text") == F.col("new_id_text")).select("sha256").distinct()
