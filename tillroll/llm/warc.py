@@ -25,12 +25,14 @@ RECORD_TYPE = "record_id string, origin string, type string, segment int, total
 
 def sha1_base32(payload: Column) -> Column:
     """Base32 of the SHA-1: twenty bits (five hex digits) make four letters."""
-    digest = F.sha1(payload)
-    letters = []
-    for i in range(8):
-        bits = F.conv(F.substring(digest, 5 * i + 1, 5), 16, 10).cast("int")
-        letters += [F.substring(F.lit(BASE32), F.shiftright(bits, s).bitwiseAND(31) + 1, F.lit(1)) for s in (15, 10, 5, 0)]
-    return F.concat(*letters)
+
+    def letters(digest: Column) -> Column:
+        groups = [F.conv(F.substring(digest, 5 * i + 1, 5), 16, 10).cast("int") for i in range(8)]
+        places = [F.shiftright(bits, s).bitwiseAND(31) + 1 for bits in groups for s in (15, 10, 5, 0)]
+        return F.concat(*(F.substring(F.lit(BASE32), at, F.lit(1)) for at in places))
+
+    # The array of one element names the digest, so that the payload is hashed once and not for every letter.
+    return F.get(F.transform(F.array(F.sha1(payload)), letters), F.lit(0))
 
 
 def _cut(block: Column, size: int) -> Column:
