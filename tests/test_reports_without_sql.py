@@ -146,7 +146,7 @@ def test_refresh_writes_the_same_tables_as_the_reports(spark, smallest, scratch)
     target = f"{scratch}/model-refresh"
     counts = {r.table_name: r.row_count for r in tables.refresh_pnl_model(spark, smallest, target=target).collect()}
     expected = {
-        "repaired_dimension": conformance.repair_location_dimension(spark, smallest),
+        "repaired_dimension": tables.repair_location_dimension(spark, smallest),
         "validation": conformance.conformed_sales_validation(spark, smallest),
         "fct_sales": tables.build_sales_fact(spark, smallest, target=f"{scratch}/model-sales"),
         "fct_gl": tables.build_ledger_fact(spark, smallest, target=f"{scratch}/model-gl"),

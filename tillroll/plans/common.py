@@ -25,7 +25,3 @@ def one_row(parts: Sequence[DataFrame]) -> DataFrame:
     """
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

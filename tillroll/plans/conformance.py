@@ -17,11 +17,6 @@ from tillroll.sources.extracts import read_table
 DIMENSION_COLUMNS = ["location_key", "location_name", "brand", "region", "toast_loc_id", "qu_store_code"]
 
 
-def repair_location_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The location dimension with the gross-sales POS store code backfilled from the crosswalk."""
-    return PnlModel.from_folder(spark, source_dir).dimension.select(*DIMENSION_COLUMNS)
-
-
 def add_source_key_column(spark: SparkSession, source_dir: str, name: str = "qu_store_code") -> DataFrame:
     """The raw dimension plus an all-null code column for a new POS system (idempotent)."""
     return add_source_key(read_table(spark, source_dir, "dim_locations"), name)
@@ -41,9 +36,9 @@ def sales_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
 def conformed_sales_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row conservation, orphan counts and an amount reconciliation computed without the join.
 
-    Each feed is read once against a broadcast ``code -> number of locations``
-    map, which yields its row count, orphan count and independent net total in
-    one pass; the conformed side is aggregated from the conformed sales
+    Each feed is read against a ``code -> number of locations`` map for its row
+    and orphan counts, and by itself for its net total, so that a fault in the
+    join can't hide in both sides of the comparison; the conformed side is aggregated from the conformed sales
     themselves. The one-row results are stacked and folded, not cross-joined.
     """
     return conformed_sales_validation_of(PnlModel.from_folder(spark, source_dir))
@@ -61,9 +56,9 @@ def conformed_sales_validation_of(model: PnlModel) -> DataFrame:
             rows.agg(
                 F.count(F.lit(1)).alias(f"{feed.name}_rows"),
                 F.count(F.when(F.col("_m").isNull(), 1)).alias(f"{feed.name}_orphans"),
-                sum_money("net_sales").alias(f"{feed.name}_net"),
             )
         )
+        parts.append(model.normalized(feed).agg(sum_money("net_sales").alias(f"{feed.name}_net")))
     parts.append(
         model.conformed().agg(
             F.count(F.lit(1)).alias("conformed_rows"), sum_money("net_sales").alias("conformed_net")

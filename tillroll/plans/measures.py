@@ -27,7 +27,7 @@ from tillroll.operators.measures import (
     week_anchor_days,
     week_measures,
 )
-from tillroll.plans.common import as_date, empty_like
+from tillroll.plans.common import as_date
 from tillroll.plans.model import PnlModel
 
 Date = str | dt.date | None
@@ -204,8 +204,9 @@ def fiscal_period_pnl(spark: SparkSession, source_dir: str, fiscal_year_start: D
     The fiscal year starts on ``fiscal_year_start`` (default the Monday on or
     before the calendar's first day) and has 52 weeks: four quarters of 13
     weeks, each split into periods of 4, 4 and 5 weeks. Periods are numbered 1
-    to 12 within a fiscal year; fiscal years are numbered from 1. Sums and the
-    ratio are recomputed per period, as in the weekly P&L.
+    to 12 within a fiscal year; fiscal years are numbered from 1, and
+    earlier ones 0, -1 and so on. Sums and the ratio are recomputed per period,
+    as in the weekly P&L.
     """
     model = PnlModel.from_folder(spark, source_dir)
     start = as_date(fiscal_year_start)
@@ -223,7 +224,7 @@ def fiscal_period_pnl(spark: SparkSession, source_dir: str, fiscal_year_start: D
     weeks_long = F.when(period_in_quarter == 2, 5).otherwise(4)
 
     def tag(df: DataFrame) -> DataFrame:
-        return df.where(F.col("week_start_date") >= F.lit(start)).select(
+        return df.select(
             "*",
             (year_index + 1).alias("fiscal_year"),
             (quarter * 3 + period_in_quarter + 1).alias("fiscal_period"),
@@ -321,8 +322,8 @@ def discount_rate_by_brand_week(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
-def approx_distinct_checks_by_location_week(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct check ids per location and week (HyperLogLog++), beside the exact row count."""
+def approx_distinct_checks_by_location_week(spark: SparkSession, source_dir: str, log2_buckets: int = 12) -> DataFrame:
+    """Approximate distinct check ids per location and week (HyperLogLog sketch, exact for small groups), beside the row count."""
     model = PnlModel.from_folder(spark, source_dir)
     rows = model.conformed(extra=lambda f: {"check_id": F.col(f.id_column)})
     return (
@@ -330,7 +331,7 @@ def approx_distinct_checks_by_location_week(spark: SparkSession, source_dir: str
         .groupBy("location_key", week_start("transaction_date").alias("week_start_date"))
         .agg(
             F.count(F.lit(1)).alias("exact_rows"),
-            F.approx_count_distinct("check_id", rsd).cast("double").alias("approx_distinct_ids"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("check_id", log2_buckets)).cast("double").alias("approx_distinct_ids"),
         )
     )
 
@@ -434,14 +435,16 @@ def _span(model: PnlModel, start: Date, end: Date):
     return model.calendar_span(as_date(start), as_date(end))
 
 
+#: Any one day: the calendar of a delivery without dated facts, whose measures have no rows.
+NO_FACTS = (dt.date(2000, 1, 3), dt.date(2000, 1, 3))
+
+
 def current_week_sales(spark: SparkSession, source_dir: str, as_of: Date = None, start: Date = None,
                        end: Date = None) -> DataFrame:
     """Net sales per location for the whole calendar week of the latest date in context."""
     model = PnlModel.from_folder(spark, source_dir)
-    span = _span(model, start, end)
+    span = _span(model, start, end) or NO_FACTS
     rows = model.conformed()
-    if span is None:
-        return empty_like(current_week(rows, ["location_key"], (dt.date.min, dt.date.min)))
     return current_week(rows, ["location_key"], span, as_of=as_date(as_of))
 
 
@@ -449,10 +452,8 @@ def current_week_sales_by_brand(spark: SparkSession, source_dir: str, as_of: Dat
                                 region: str | None = None, start: Date = None, end: Date = None) -> DataFrame:
     """Current-week net sales per brand; brand and region filters never move the anchor."""
     model = PnlModel.from_folder(spark, source_dir)
-    span = _span(model, start, end)
+    span = _span(model, start, end) or NO_FACTS
     rows = _filtered_sales(model, ("brand",), brand, region)
-    if span is None:
-        return empty_like(current_week(rows, ["brand"], (dt.date.min, dt.date.min)))
     return current_week(rows, ["brand"], span, as_of=as_date(as_of))
 
 
@@ -460,10 +461,8 @@ def rolling_4wk_avg_by_location(spark: SparkSession, source_dir: str, anchor: Da
                                 end: Date = None) -> DataFrame:
     """Average weekly net sales per location over the 28 days ending at the anchor."""
     model = PnlModel.from_folder(spark, source_dir)
-    span = _span(model, start, end)
+    span = _span(model, start, end) or NO_FACTS
     rows = model.conformed()
-    if span is None:
-        return empty_like(rolling_average(rows, ["location_key"], (dt.date.min, dt.date.min)))
     return rolling_average(rows, ["location_key"], span, as_date(anchor)).select(
         "location_key", "sales_in_range", "weeks", "avg_weekly_sales"
     )
@@ -473,10 +472,8 @@ def rolling_4wk_avg_by_brand(spark: SparkSession, source_dir: str, anchor: Date
                              end: Date = None) -> DataFrame:
     """Rolling four-week average per brand, weeks counted at brand level."""
     model = PnlModel.from_folder(spark, source_dir)
-    span = _span(model, start, end)
+    span = _span(model, start, end) or NO_FACTS
     rows = model.conformed(("brand",))
-    if span is None:
-        return empty_like(rolling_average(rows, ["brand"], (dt.date.min, dt.date.min)))
     return rolling_average(rows, ["brand"], span, as_date(anchor)).select(
         "brand", "sales_in_range", "weeks", "avg_weekly_sales"
     )
@@ -485,21 +482,16 @@ def rolling_4wk_avg_by_brand(spark: SparkSession, source_dir: str, anchor: Date
 def rolling_avg_trend_daily(spark: SparkSession, source_dir: str, start: Date = None, end: Date = None) -> DataFrame:
     """The rolling four-week average per location with every calendar day as the anchor."""
     model = PnlModel.from_folder(spark, source_dir)
-    span = _span(model, start, end)
+    span = _span(model, start, end) or NO_FACTS
     rows = model.conformed()
-    if span is None:
-        return empty_like(rolling_trend(rows, ["location_key"], (dt.date.min, dt.date.min)))
     return rolling_trend(rows, ["location_key"], span)
 
 
 def rolling_avg_trend_weekly(spark: SparkSession, source_dir: str, start: Date = None, end: Date = None) -> DataFrame:
     """The rolling four-week average per location anchored at each week's last calendar day."""
     model = PnlModel.from_folder(spark, source_dir)
-    span = _span(model, start, end)
+    span = _span(model, start, end) or NO_FACTS
     rows = model.conformed()
-    if span is None:
-        span = (dt.date.min, dt.date.min)
-        rows = empty_like(rows)
     return week_anchor_days(rolling_trend(rows, ["location_key"], span), span).select(
         "location_key", "week_start_date", "avg_weekly_sales"
     )

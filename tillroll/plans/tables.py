@@ -20,7 +20,7 @@ from tillroll.operators.measures import pnl
 from tillroll.plans.common import as_date
 from tillroll.plans.conformance import DIMENSION_COLUMNS, conformed_sales_validation_of
 from tillroll.plans.model import PnlModel
-from tillroll.sources.extracts import Extracts, load_tables, read_extract, read_table, reset_tables, write_extract
+from tillroll.sources.extracts import Extracts, load_tables, read_extract, read_table, require_columns, reset_tables, write_extract
 from tillroll.sources.schemas import CONFORMED_SALES, EXTRACTS
 
 SALES_FACT_COLUMNS = ["location_key", "transaction_date", "week_start_date", "net_sales", "location_name", "brand", "region"]
@@ -31,16 +31,18 @@ LEDGER_FACT_COLUMNS = [
 WEEKLY_PNL_COLUMNS = ["brand", "location_key", "week_start_date", "net_sales", "cogs", "labor", "prime_cost_pct"]
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace the Parquet table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace the whole Parquet table at ``path`` with ``df`` and read it back.
+
+    The schema is that of ``df``, so a table without rows reads back too. Rows
+    are brought together by partition before the write, large partitions in
+    several tasks, so that a task writes a file for few of them.
+    """
+    writer = (df.hint("rebalance", partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(partition_by)
     writer.parquet(path)
-
-
-def read_written(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _target(spark: SparkSession, target: str | None, job: str) -> str:
@@ -50,15 +52,13 @@ def _target(spark: SparkSession, target: str | None, job: str) -> str:
 def build_sales_fact(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Write the sales fact (conformed sales with location attributes and week) and read it back."""
     path = _target(spark, target, "fct_sales")
-    write_table(PnlModel.from_folder(spark, source_dir).sales_fact(), path, "week_start_date")
-    return read_written(spark, path, SALES_FACT_COLUMNS)
+    return write_table(PnlModel.from_folder(spark, source_dir).sales_fact(), path, "week_start_date").select(SALES_FACT_COLUMNS)
 
 
 def build_ledger_fact(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Write the ledger fact (resolved postings, costs positive and split) and read it back."""
     path = _target(spark, target, "fct_gl")
-    write_table(PnlModel.from_folder(spark, source_dir).ledger_fact(), path, "week_start_date")
-    return read_written(spark, path, LEDGER_FACT_COLUMNS)
+    return write_table(PnlModel.from_folder(spark, source_dir).ledger_fact(), path, "week_start_date").select(LEDGER_FACT_COLUMNS)
 
 
 def build_date_dimension(
@@ -68,8 +68,7 @@ def build_date_dimension(
     """Write the gap-free calendar over the reporting span and read it back."""
     model = PnlModel.from_folder(spark, source_dir)
     path = _target(spark, target, "dim_date")
-    write_table(model.calendar(as_date(start), as_date(end)), path)
-    return read_written(spark, path, ["date", "week_start_date"])
+    return write_table(model.calendar(as_date(start), as_date(end)), path).select(["date", "week_start_date"])
 
 
 def export_conformed_sales(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -80,15 +79,27 @@ def export_conformed_sales(spark: SparkSession, source_dir: str, target: str | N
     return read_extract(spark, path, CONFORMED_SALES)
 
 
+def repair_location_dimension(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write the location dimension with store codes backfilled from the crosswalk, and read it back.
+
+    A crosswalk that gives one location two codes fails the write, whatever the reader asks for.
+    """
+    dimension = PnlModel.from_folder(spark, source_dir).dimension.select(*DIMENSION_COLUMNS)
+    return write_table(dimension, _target(spark, target, "repaired_dimension"))
+
+
 def load_extracts(
     spark: SparkSession, source_dir: str, target: str | None = None, namespace: str = "tillroll_raw"
 ) -> DataFrame:
     """Load the five raw extracts into typed tables; report rows loaded per table.
 
     The typed tables are dropped and recreated before the load, and rows are
-    appended by column name, so loading again replaces rather than doubles.
+    appended by column name, so loading again replaces rather than doubles. An
+    extract that lacks a declared column fails the job before any table goes.
     """
     location = target.rstrip("/") if target else f"{new_run_folder(spark, 'raw')}"
+    for name in EXTRACTS:
+        require_columns(spark, source_dir, name)
     reset_tables(spark, namespace, EXTRACTS, location)
     frames = Extracts.read(spark, source_dir).as_dict()
     return load_tables(spark, frames, namespace)
@@ -141,10 +152,8 @@ def refresh_pnl_model(spark: SparkSession, source_dir: str, target: str | None =
     model = PnlModel(spark, extracts, dimension=dimension)
 
     write_table(conformed_sales_validation_of(model), paths["validation"])
-    write_table(model.sales_fact(), paths["fct_sales"], "week_start_date")
-    write_table(model.ledger_fact(), paths["fct_gl"], "week_start_date")
-    sales = read_written(spark, paths["fct_sales"], SALES_FACT_COLUMNS)
-    costs = read_written(spark, paths["fct_gl"], LEDGER_FACT_COLUMNS)
+    sales = write_table(model.sales_fact(), paths["fct_sales"], "week_start_date").select(SALES_FACT_COLUMNS)
+    costs = write_table(model.ledger_fact(), paths["fct_gl"], "week_start_date").select(LEDGER_FACT_COLUMNS)
 
     bounds = (
         sales.select(F.col("transaction_date").alias("d"))

@@ -36,6 +36,13 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(EXTRACTS[name]).parquet(extract_path(source_dir, name))
 
 
+def require_columns(spark: SparkSession, source_dir: str, name: str) -> None:
+    """Fail if a Parquet extract lacks a declared column, which a typed read would fill with nulls."""
+    there = spark.read.parquet(extract_path(source_dir, name)).columns
+    if missing := [c for c in EXTRACTS[name].names if c not in there]:
+        raise ValueError(f"extract {name} has no column {', '.join(missing)}")
+
+
 @dataclass(frozen=True)
 class Extracts:
     """The five raw extracts of one delivery, as typed DataFrames."""
