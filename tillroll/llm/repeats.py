@@ -6,7 +6,8 @@ cover): the position in the string whose GRAM bytes hash lowest. Neighbouring
 strings mostly share it, so a text falls into segments of strings with one
 sampled position, about forty to a segment. Equal strings always have equal
 samples at equal distance, so only segments around equal grams are compared:
-first whole, by one hash, and string by string where whole segments differ.
+first whole, by one hash. Where whole segments differ, neighbouring strings are
+compared by the bytes that they all share, and one by one only where those repeat.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import read_documents, stage
+from tillroll.llm.common import drop_ids, read_documents, stage
 
 LENGTH = 100
 GRAM = 24
+#: Neighbouring strings that are compared together by the bytes common to all of them.
+BAND = 8
 
 
 def _gram_hashes(raw: bytes) -> np.ndarray:
@@ -38,10 +41,10 @@ def _gram_hashes(raw: bytes) -> np.ndarray:
     return h ^ h >> np.uint64(32)
 
 
-def segments(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each segment: hash of the sampled gram, first string's start and number of strings."""
+def segments(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each segment: hash of the sampled gram, its place, first string's start and number of strings."""
     if len(raw) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 4
     grams = _gram_hashes(raw)
     # The place in the low half settles ties, alike in equal strings.
     low = grams & np.uint64(0xFFFFFFFF00000000) | np.arange(len(grams), dtype=np.uint64)
@@ -52,8 +55,8 @@ def segments(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if span < width:
         low = np.minimum(low[: span - width], low[width - span :])
     starts = np.concatenate(([0], np.flatnonzero(low[1:] != low[:-1]) + 1))
-    anchors = grams[(low[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
-    return anchors.view(np.int64), starts, np.diff(np.append(starts, len(low)))
+    places = (low[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return grams[places].view(np.int64), places, starts, np.diff(np.append(starts, len(low)))
 
 
 def _signed(hashes: list[int]) -> np.ndarray:
@@ -66,47 +69,95 @@ def _segment_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             parts = []
             for doc_id, text in frame.iloc[at : at + 200].itertuples(index=False):
                 raw = text.encode("utf-8")
-                anchors, starts, counts = segments(raw)
+                anchors, places, starts, counts = segments(raw)
                 ends = (starts + counts + LENGTH - 1).tolist()
                 whole = _signed([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends, strict=True)])
-                parts.append(pd.DataFrame({"doc_id": doc_id, "anchor": anchors, "whole": whole, "start": starts, "n": counts}))
+                parts.append(
+                    pd.DataFrame({"doc_id": doc_id, "anchor": anchors, "whole": whole, "place": places, "start": starts, "n": counts})
+                )
             yield pd.concat(parts)
 
 
+def _band_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Bands of up to BAND neighbouring strings, cut by distance to the sample, with a hash of their common bytes."""
+    for frame in frames:
+        for doc_id, text, wanted in frame.itertuples(index=False):
+            raw, rows = text.encode("utf-8"), []
+            for s in wanted:
+                place, first, last = s["place"], s["start"], s["start"] + s["n"] - 1
+                for band in range((place - last) // BAND, (place - first) // BAND + 1):
+                    end = place - band * BAND
+                    shared = xxhash.xxh3_64_intdigest(raw[end : end + LENGTH - BAND + 1], band)
+                    start = max(first, end - BAND + 1)
+                    rows.append((shared, start, min(last, end) - start + 1))
+            shared, starts, counts = zip(*rows, strict=True)
+            yield pd.DataFrame({"doc_id": doc_id, "band": _signed(shared), "start": starts, "n": counts})
+
+
 def _string_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for doc_id, text, wanted in frame.itertuples(index=False):
             raw = text.encode("utf-8")
-            counts = [s["n"] for s in wanted]
             starts = [a for s in wanted for a in range(s["start"], s["start"] + s["n"])]
             hashes = _signed([xxhash.xxh3_64_intdigest(raw[a : a + LENGTH]) for a in starts])
-            anchors = np.repeat(np.array([s["anchor"] for s in wanted], dtype=np.int64), counts)
-            yield pd.DataFrame({"doc_id": doc_id, "anchor": anchors, "string": hashes, "start": starts})
+            bands = np.repeat(np.array([s["band"] for s in wanted], dtype=np.int64), [s["n"] for s in wanted])
+            yield pd.DataFrame({"doc_id": doc_id, "band": bands, "string": hashes, "start": starts})
+
+
+def _with_texts(docs: DataFrame, parts: DataFrame, name: str) -> DataFrame:
+    """Texts with the list of their ``parts`` (doc_id and further columns)."""
+    fields = F.struct(*(c for c in parts.columns if c != "doc_id"))
+    by_doc = stage(parts.groupBy("doc_id").agg(F.collect_list(fields).alias("wanted")), name)
+    return docs.join(by_doc, "doc_id").select("doc_id", "text", "wanted")
+
+
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """Documents whose whole text is that of a document of smaller id: doc_id and bytes."""
+    texts = stage(docs.select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("bytes")), "text_digests")
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    return stage(texts.join(first, "digest").where("doc_id != first_id").select("doc_id", "bytes"), "whole_copies")
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """Runs (doc_id, start, n) of strings that also start earlier, from ``docs`` (doc_id, text) without nulls.
 
     Earlier means in a document of smaller id or before in the same document.
-    Segments whose gram occurs once in the corpus are done after one count.
+    Copies of whole documents repeat in every string, so one of each text is
+    searched. Segments whose gram occurs once in the corpus are done after one count.
     """
-    rows = docs.mapInPandas(_segment_rows, "doc_id bigint, anchor bigint, whole bigint, start bigint, n bigint")
-    again = rows.groupBy("anchor").count().where("count > 1").select("anchor")
-    seen = stage(rows.join(again, "anchor", "left_semi"), "repeated_grams")
-    kinds = stage(seen.groupBy("anchor", "whole").agg(F.min(F.struct("doc_id", "start", "n")).alias("first")), "segment_kinds")
-    later = seen.join(kinds, ["anchor", "whole"]).where("doc_id != first.doc_id or start != first.start").select("doc_id", "start", "n")
+    copies = _later_copies(docs)
+    entire = copies.where(F.col("bytes") >= LENGTH).select(
+        "doc_id", F.lit(0).cast("bigint").alias("start"), (F.col("bytes") - LENGTH + 1).cast("bigint").alias("n")
+    )
+    docs = drop_ids(docs, copies.select("doc_id"))
+
+    rows = docs.mapInPandas(_segment_rows, "doc_id bigint, anchor bigint, whole bigint, place int, start int, n int")
+    again = stage(rows.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated_grams")
+    seen = stage(rows.join(again, "anchor", "left_semi"), "repeated_segments")
+    kinds = stage(
+        seen.groupBy("anchor", "whole").agg(F.min(F.struct("doc_id", "start", "n", "place")).alias("first"), F.count("*").alias("c")),
+        "segment_kinds",
+    )
+    later = (
+        seen.join(kinds.where("c > 1"), ["anchor", "whole"])
+        .where("doc_id != first.doc_id or start != first.start").select("doc_id", F.struct("start", "n").alias("run"))
+    )
 
     # Other segments may still share single strings. The first of each kind stands for all of it.
     mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
-    firsts = kinds.join(mixed, "anchor", "left_semi").select("first.*", "anchor")
-    by_doc = stage(firsts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("wanted")), "segments_to_compare")
-    strings = docs.join(by_doc, "doc_id").select("doc_id", "text", "wanted").mapInPandas(
-        _string_rows, "doc_id bigint, anchor bigint, string bigint, start bigint"
+    firsts = kinds.join(mixed, "anchor", "left_semi").select("first.*")
+    bands = stage(
+        _with_texts(docs, firsts, "segments_to_compare").mapInPandas(_band_rows, "doc_id bigint, band bigint, start int, n int"), "bands"
+    )
+    shared = bands.join(bands.groupBy("band").count().where("count > 1").select("band"), "band", "left_semi")
+    strings = stage(
+        _with_texts(docs, shared, "bands_to_compare").mapInPandas(_string_rows, "doc_id bigint, band bigint, string bigint, start int"),
+        "strings_to_compare",
     )
-    strings = stage(strings, "strings_to_compare")
-    earliest = strings.groupBy("anchor", "string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("c")).where("c > 1")
-    single = strings.join(earliest, ["anchor", "string"]).where("doc_id != first.doc_id or start != first.start")
-    return later.unionByName(single.select("doc_id", "start", F.lit(1).cast("bigint").alias("n")))
+    earliest = strings.groupBy("band", "string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("c")).where("c > 1")
+    single = strings.join(earliest, ["band", "string"]).where("doc_id != first.doc_id or start != first.start")
+    found = later.unionByName(single.select("doc_id", F.struct("start", F.lit(1).alias("n")).alias("run")))
+    return found.select("doc_id", "run.start", "run.n").unionByName(entire)
 
 
 def _without(text: str | None, runs: list | None) -> dict:
