@@ -26,6 +26,8 @@ LENGTH = 100
 GRAM = 24
 #: Neighbouring strings that are compared together by the bytes common to all of them.
 BAND = 8
+#: Texts are joined to pieces of about so many bytes, as array operations on single short texts are slow.
+PIECE = 1 << 20
 
 
 def _gram_hashes(raw: bytes) -> np.ndarray:
@@ -41,8 +43,11 @@ def _gram_hashes(raw: bytes) -> np.ndarray:
     return h ^ h >> np.uint64(32)
 
 
-def segments(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each segment: hash of the sampled gram, its place, first string's start and number of strings."""
+def segments(raw: bytes, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each segment: hash of the sampled gram, its place, first string's start and number of strings.
+
+    ``raw`` holds several texts and ``edges`` where each begins and the last ends; no segment crosses them.
+    """
     if len(raw) < LENGTH:
         return (np.empty(0, np.int64),) * 4
     grams = _gram_hashes(raw)
@@ -54,61 +59,82 @@ def segments(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
         span *= 2
     if span < width:
         low = np.minimum(low[: span - width], low[width - span :])
+    crossing = np.iinfo(np.uint64).max
+    for begin, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        low[max(begin, end - LENGTH + 1) : end] = crossing
     starts = np.concatenate(([0], np.flatnonzero(low[1:] != low[:-1]) + 1))
+    counts = np.diff(np.append(starts, len(low)))
+    inside = low[starts] != crossing
+    starts, counts = starts[inside], counts[inside]
     places = (low[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return grams[places].view(np.int64), places, starts, np.diff(np.append(starts, len(low)))
+    return grams[places].view(np.int64), places, starts, counts
+
+
+def _pieces(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, bytes, np.ndarray]]:
+    """Rows of about PIECE bytes of text, their texts joined, and the edges between these."""
+    for frame in frames:
+        texts = [text.encode("utf-8") for text in frame["text"]]
+        edges = np.concatenate(([0], np.cumsum([len(t) for t in texts], dtype=np.int64)))
+        cuts = [0, *(np.flatnonzero(np.diff(edges[1:] // PIECE)) + 1).tolist(), len(texts)]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            if a < b:
+                yield frame.iloc[a:b], b"".join(texts[a:b]), edges[a : b + 1] - edges[a]
 
 
-def _signed(hashes: list[int]) -> np.ndarray:
-    return np.array(hashes, dtype=np.uint64).view(np.int64)
+def _hashes(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    found = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+    return np.array(found, dtype=np.uint64).view(np.int64)
+
+
+def _anchor_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for _, raw, edges in _pieces(frames):
+        yield pd.DataFrame({"anchor": segments(raw, edges)[0]})
 
 
 def _segment_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for at in range(0, len(frame), 200):
-            parts = []
-            for doc_id, text in frame.iloc[at : at + 200].itertuples(index=False):
-                raw = text.encode("utf-8")
-                anchors, places, starts, counts = segments(raw)
-                ends = (starts + counts + LENGTH - 1).tolist()
-                whole = _signed([xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends, strict=True)])
-                parts.append(
-                    pd.DataFrame({"doc_id": doc_id, "anchor": anchors, "whole": whole, "place": places, "start": starts, "n": counts})
-                )
-            yield pd.concat(parts)
+    for rows, raw, edges in _pieces(frames):
+        anchors, places, starts, counts = segments(raw, edges)
+        row = np.searchsorted(edges, starts, side="right") - 1
+        yield pd.DataFrame({
+            "doc_id": rows["doc_id"].to_numpy()[row], "anchor": anchors, "whole": _hashes(raw, starts, starts + counts + LENGTH - 1),
+            "place": places - edges[row], "start": starts - edges[row], "n": counts,
+        })
+
+
+def _listed(rows: pd.DataFrame, edges: np.ndarray, *names: str) -> tuple[np.ndarray, ...]:
+    """The rows' lists end to end, after each element's doc_id and the edge at which its text begins."""
+    sizes = rows[names[0]].map(len).to_numpy()
+    lists = (np.concatenate(rows[name].to_list()).astype(np.int64) for name in names)
+    return np.repeat(rows["doc_id"].to_numpy(), sizes), np.repeat(edges[:-1], sizes), *lists
+
+
+def _spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``sizes`` items of each element: the element's index and the item's number."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return owner, np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
 
 
 def _band_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Bands of up to BAND neighbouring strings, cut by distance to the sample, with a hash of their common bytes."""
-    for frame in frames:
-        for doc_id, text, wanted in frame.itertuples(index=False):
-            raw, rows = text.encode("utf-8"), []
-            for s in wanted:
-                place, first, last = s["place"], s["start"], s["start"] + s["n"] - 1
-                for band in range((place - last) // BAND, (place - first) // BAND + 1):
-                    end = place - band * BAND
-                    shared = xxhash.xxh3_64_intdigest(raw[end : end + LENGTH - BAND + 1], band)
-                    start = max(first, end - BAND + 1)
-                    rows.append((shared, start, min(last, end) - start + 1))
-            shared, starts, counts = zip(*rows, strict=True)
-            yield pd.DataFrame({"doc_id": doc_id, "band": _signed(shared), "start": starts, "n": counts})
+    for rows, raw, edges in _pieces(frames):
+        ids, edge, place, first, count = _listed(rows, edges, "place", "start", "n")
+        last = first + count - 1
+        nearest = (place - last) // BAND
+        owner, number = _spread((place - first) // BAND - nearest + 1)
+        band = nearest[owner] + number
+        end = place[owner] - band * BAND
+        start = np.maximum(first[owner], end - BAND + 1)
+        common = _hashes(raw, edge[owner] + end, edge[owner] + end + LENGTH - BAND + 1)
+        yield pd.DataFrame({"doc_id": ids[owner], "band": common ^ band, "start": start, "n": np.minimum(last[owner], end) - start + 1})
 
 
 def _string_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for doc_id, text, wanted in frame.itertuples(index=False):
-            raw = text.encode("utf-8")
-            starts = [a for s in wanted for a in range(s["start"], s["start"] + s["n"])]
-            hashes = _signed([xxhash.xxh3_64_intdigest(raw[a : a + LENGTH]) for a in starts])
-            bands = np.repeat(np.array([s["band"] for s in wanted], dtype=np.int64), [s["n"] for s in wanted])
-            yield pd.DataFrame({"doc_id": doc_id, "band": bands, "string": hashes, "start": starts})
-
-
-def _with_texts(docs: DataFrame, parts: DataFrame, name: str) -> DataFrame:
-    """Texts with the list of their ``parts`` (doc_id and further columns)."""
-    fields = F.struct(*(c for c in parts.columns if c != "doc_id"))
-    by_doc = stage(parts.groupBy("doc_id").agg(F.collect_list(fields).alias("wanted")), name)
-    return docs.join(by_doc, "doc_id").select("doc_id", "text", "wanted")
+    for rows, raw, edges in _pieces(frames):
+        ids, edge, band, first, count = _listed(rows, edges, "band", "start", "n")
+        owner, number = _spread(count)
+        start = first[owner] + number
+        strings = _hashes(raw, edge[owner] + start, edge[owner] + start + LENGTH)
+        yield pd.DataFrame({"doc_id": ids[owner], "band": band[owner], "string": strings, "start": start})
 
 
 def _later_copies(docs: DataFrame) -> DataFrame:
@@ -118,6 +144,13 @@ def _later_copies(docs: DataFrame) -> DataFrame:
     return stage(texts.join(first, "digest").where("doc_id != first_id").select("doc_id", "bytes"), "whole_copies")
 
 
+def _with_texts(docs: DataFrame, parts: DataFrame, name: str) -> DataFrame:
+    """Texts with a list for each column of their ``parts`` (doc_id and further columns)."""
+    fields = [c for c in parts.columns if c != "doc_id"]
+    by_doc = stage(parts.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("part")), name)
+    return docs.join(by_doc, "doc_id").select("doc_id", "text", *(F.col("part")[c].alias(c) for c in fields))
+
+
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """Runs (doc_id, start, n) of strings that also start earlier, from ``docs`` (doc_id, text) without nulls.
 
@@ -132,7 +165,8 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     docs = drop_ids(docs, copies.select("doc_id"))
 
     rows = docs.mapInPandas(_segment_rows, "doc_id bigint, anchor bigint, whole bigint, place int, start int, n int")
-    again = stage(rows.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated_grams")
+    anchors = docs.mapInPandas(_anchor_rows, "anchor bigint")
+    again = stage(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated_grams")
     seen = stage(rows.join(again, "anchor", "left_semi"), "repeated_segments")
     kinds = stage(
         seen.groupBy("anchor", "whole").agg(F.min(F.struct("doc_id", "start", "n", "place")).alias("first"), F.count("*").alias("c")),
