@@ -4,13 +4,13 @@ POS and ledger files land in per-extract folders (or match a glob); each job
 reads them as file streams with the declared schemas, resolves codes against
 the repaired location dimension (a static, broadcast lookup), and writes with
 exactly-once bookkeeping: the Parquet file sink's commit log for appends, and
-batch-stamped partition merges (:mod:`tillroll.streaming.merge`) for keyed
+merges published by one commit file (:mod:`tillroll.streaming.merge`) for keyed
 tables. Checkpoints and tables live under a state folder on shared storage,
 so a stopped job restarts where it left off.
 
 Jobs run with ``availableNow``: they consume everything that has landed, in
 as many micro-batches as ``max_files_per_trigger`` asks for, then stop. Run
-them on a schedule, or pass ``continuous=True`` to keep them running.
+them on a schedule.
 """
 
 from __future__ import annotations
@@ -42,7 +42,6 @@ class StreamRun:
     landing_dir: str
     state_dir: str
     max_files_per_trigger: int | None = None
-    continuous: bool = False
 
     def source(self, spark: SparkSession, table: str) -> DataFrame:
         reader = spark.readStream.schema(EXTRACTS[table])
@@ -57,8 +56,6 @@ class StreamRun:
         return f"{self.state_dir}/tables/{name}"
 
     def run(self, writer) -> StreamingQuery:
-        if self.continuous:
-            return writer.start()
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return query
@@ -102,10 +99,10 @@ def _conformed_stream(model: PnlModel, run: StreamRun, attributes: Sequence[str]
 
 def _ledger_stream(model: PnlModel, run: StreamRun) -> DataFrame:
     gl = run.source(model.spark, "r365_gl_entries")
-    lookup = model.lookup(CODE_COLUMNS, ("brand",))
+    lookup = model.lookup(CODE_COLUMNS)
     joined = gl.join(lookup, gl["location_code"] == lookup["_code"], "inner")
     return classify_accounts(joined).select(
-        "location_key", "brand", "posting_date", "account_code", "amount", "cogs_amount", "labor_amount"
+        "location_key", "posting_date", "account_code", "amount", "cogs_amount", "labor_amount"
     )
 
 
@@ -135,7 +132,8 @@ def streaming_conformed_sales(spark: SparkSession, source_dir: str, landing_dir:
 
 
 def weekly_sales_table(path: str) -> KeyedTable:
-    return KeyedTable(path, ("location_key", "week_start_date"), "week_start_date", ("transactions", "net_sales"))
+    schema = "location_key bigint, week_start_date date, transactions bigint, net_sales decimal(38,2)"
+    return KeyedTable(path, schema, ("location_key", "week_start_date"), "week_start_date", ("transactions", "net_sales"))
 
 
 def streaming_weekly_sales_upsert(spark: SparkSession, source_dir: str, landing_dir: str | None = None,
@@ -162,7 +160,8 @@ def streaming_weekly_sales_upsert(spark: SparkSession, source_dir: str, landing_
 
 
 def weekly_costs_table(path: str) -> KeyedTable:
-    return KeyedTable(path, ("location_key", "week_start_date"), "week_start_date", ("postings", "cogs", "labor"))
+    schema = "location_key bigint, week_start_date date, postings bigint, cogs decimal(38,2), labor decimal(38,2)"
+    return KeyedTable(path, schema, ("location_key", "week_start_date"), "week_start_date", ("postings", "cogs", "labor"))
 
 
 def streaming_ledger_costs_by_week(spark: SparkSession, source_dir: str, landing_dir: str | None = None,
@@ -195,7 +194,9 @@ def streaming_ledger_costs_by_week(spark: SparkSession, source_dir: str, landing
 def weekly_pnl_table(path: str) -> KeyedTable:
     return KeyedTable(
         path,
-        ("brand", "location_key", "week_start_date"),
+        "location_key bigint, week_start_date date, net_sales decimal(38,2), cogs decimal(38,2), labor decimal(38,2), "
+        "prime_cost_pct double",
+        ("location_key", "week_start_date"),
         "week_start_date",
         ("net_sales", "cogs", "labor"),
         derived=(("prime_cost_pct", prime_cost_pct),),
@@ -208,24 +209,25 @@ def streaming_weekly_pnl(spark: SparkSession, source_dir: str, landing_dir: str
 
     The three streams are stacked into one (sales rows carry net sales, ledger
     rows carry costs) and each micro-batch's sums are merged into the stored
-    table; prime cost % is recomputed from the merged sums on every write.
+    table; prime cost % is recomputed from the merged sums on every write. The
+    brand is looked up on reading, so a location that changes brand keeps one row a week.
     """
     run = _run(spark, landing_dir, source_dir, state_dir, max_files_per_trigger, "streaming_weekly_pnl")
     model = _stored_model(spark, source_dir, run)
     table = weekly_pnl_table(run.table("weekly_pnl"))
-    sales = _conformed_stream(model, run, ("brand",)).select(
-        "brand", "location_key", F.col("transaction_date").alias("date"), "net_sales",
+    sales = _conformed_stream(model, run).select(
+        "location_key", F.col("transaction_date").alias("date"), "net_sales",
         F.lit(None).cast("decimal(12,2)").alias("cogs_amount"), F.lit(None).cast("decimal(12,2)").alias("labor_amount"),
     )
     costs = _ledger_stream(model, run).select(
-        "brand", "location_key", F.col("posting_date").alias("date"), F.lit(None).cast(NET_MONEY).alias("net_sales"),
+        "location_key", F.col("posting_date").alias("date"), F.lit(None).cast(NET_MONEY).alias("net_sales"),
         "cogs_amount", "labor_amount",
     )
 
     def totals(batch: DataFrame) -> DataFrame:
         return (
             batch.where(F.col("date").isNotNull())
-            .groupBy("brand", "location_key", week_start("date").alias("week_start_date"))
+            .groupBy("location_key", week_start("date").alias("week_start_date"))
             .agg(
                 sum_money("net_sales").alias("net_sales"),
                 sum_money("cogs_amount").alias("cogs"),
@@ -239,11 +241,15 @@ def streaming_weekly_pnl(spark: SparkSession, source_dir: str, landing_dir: str
         .option("checkpointLocation", run.checkpoint("weekly_pnl"))
     )
     run.run(writer)
-    return table.current(spark)
+    brands = model.dimension.groupBy("location_key").agg(F.min("brand").alias("brand"))
+    return table.current(spark).join(brands, "location_key", "left").select(
+        "brand", "location_key", "week_start_date", "net_sales", "cogs", "labor", "prime_cost_pct"
+    )
 
 
 def orphan_totals_table(path: str) -> KeyedTable:
-    return KeyedTable(path, ("feed", "source_code"), "feed", ("orphan_rows", "orphan_net_sales"))
+    schema = "feed string, source_code string, orphan_rows bigint, orphan_net_sales decimal(38,2)"
+    return KeyedTable(path, schema, ("feed", "source_code"), "feed", ("orphan_rows", "orphan_net_sales"))
 
 
 def streaming_orphan_monitor(spark: SparkSession, source_dir: str, landing_dir: str | None = None,
@@ -289,7 +295,9 @@ def streaming_orphan_monitor(spark: SparkSession, source_dir: str, landing_dir:
 
 def quarantined_rows(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
     """The quarantined rows of one feed, unchanged, without the batch bookkeeping."""
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/tables/quarantine/{table}").select(*EXTRACTS[table].fieldNames())
+    return spark.read.schema(EXTRACTS[table]).parquet(f"{state_dir.rstrip('/')}/tables/quarantine/{table}").select(
+        *EXTRACTS[table].fieldNames()
+    )
 
 
 def streaming_weekly_sales_with_watermark(

@@ -1,110 +1,117 @@
-"""Merge micro-batch totals into a stored, keyed Parquet table.
+"""Merge micro-batch totals into a stored, keyed Parquet table that survives a stop at any point.
 
-Without a table format that supports ``MERGE``, the stored table is a Parquet
-folder partitioned by one column (a week, a feed). Each micro-batch:
+The table is cut into parts by one of its keys (a week, a feed). Each micro-batch:
 
 1. reduces its rows to totals per key (partial aggregation, so a hot key is
    collapsed before the shuffle);
-2. reads only the stored partitions the batch touches;
-3. adds the batch totals to the stored rows by key and inserts new keys;
-4. overwrites exactly those partitions (dynamic partition overwrite).
-
-Every stored row carries ``_batch``, the id of the micro-batch that last wrote
-its partition. Structured Streaming replays a failed batch with the same id
-and the same input, so a partition already stamped with that id was merged
-before the failure and is kept as it is: a restart never counts a batch twice.
+2. reads only the stored parts that it touches and adds its totals to them;
+3. writes these parts to a new folder, beside the ones in use;
+4. publishes them all at once: a commit file, renamed into place, lists the
+   folder of every part and the micro-batch that wrote it.
+
+A job that stops before the rename leaves the table as it was, and the replayed
+batch merges anew. One that stops after it finds its own number on its parts
+and adds nothing, as Structured Streaming replays a batch with the same number
+and input. Folders no longer listed stay for readers that still use them; their
+age limit is up to the storage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table keyed by ``keys``, partitioned by ``partition`` (one of the keys).
+    """A stored table of ``schema`` (DDL) keyed by ``keys`` and cut into parts by ``partition``.
 
+    ``partition`` is one of the keys, a date or plain name that is never null.
     ``measures`` are additive columns: counts add, sums add with null meaning
     "no value yet". ``derived`` computes further columns from the merged
     measures (a ratio is recomputed from stored sums, never averaged).
     """
 
     path: str
+    schema: str
     keys: tuple[str, ...]
     partition: str
     measures: tuple[str, ...]
     derived: tuple[tuple[str, Callable[[], Column]], ...] = ()
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return None
-            raise
-
-    def columns(self) -> list[str]:
-        return [*self.keys, *self.measures, *[name for name, _ in self.derived]]
-
     def current(self, spark: SparkSession) -> DataFrame:
-        """The stored table without its bookkeeping column."""
-        stored = self.read(spark)
-        if stored is None:
-            raise FileNotFoundError(self.path)
-        return stored.select(*self.columns())
+        """The table as last published; without rows before the first batch that has any."""
+        return self._rows(spark, self._parts(spark)[1])
 
     def merge(self, totals: DataFrame, batch_id: int) -> None:
         """Merge one batch's totals (``keys`` + ``measures``) into the stored table."""
-        spark = totals.sparkSession
         # Totals are one row per key: small next to the batch, and used twice.
         totals = totals.persist()
         try:
-            self._merge(spark, totals, batch_id)
+            commit, parts = self._parts(totals.sparkSession)
+            folder = self.write_parts(totals, batch_id, parts)
+            if folder:
+                self._publish(totals.sparkSession, commit + 1, parts | folder)
         finally:
             totals.unpersist()
 
-    def _merge(self, spark: SparkSession, totals: DataFrame, batch_id: int) -> None:
-        # The touched partitions are bounded by the partition column's domain
-        # (weeks of the calendar, feeds), not by the data volume, so they are
-        # listed on the driver and every later read prunes to them.
-        part = F.col(self.partition)
-        touched = [r[0] for r in totals.select(self.partition).distinct().collect()]
-        if not touched:
-            return
-        stored = self.read(spark)
-        if stored is not None:
-            stored = stored.where(part.isin(touched))
-            # Partitions this batch id already wrote: a replay after a failure.
-            done = [r[0] for r in stored.where(F.col("_batch") == batch_id).select(self.partition).distinct().collect()]
-            kept = stored.where(part.isin(done)).select(*self.columns(), "_batch") if done else None
-            base = stored.where(~part.isin(done)) if done else stored
-            fresh = totals.where(~part.isin(done)) if done else totals
-            merged = self._add(base.select(*self.keys, *self.measures), fresh)
-        else:
-            kept, merged = None, totals
+    def write_parts(self, totals: DataFrame, batch_id: int, parts: dict[str, dict]) -> dict[str, dict]:
+        """Write the parts that ``totals`` changes to a new folder and return their entries, not yet published."""
+        # Their number is bounded by the calendar or the feeds, not by the data volume.
+        part = F.col(self.partition).cast("string")
+        touched = [r[0] for r in totals.select(part).distinct().collect()]
+        open_parts = [p for p in touched if p not in parts or parts[p]["batch"] != batch_id]
+        if not open_parts:
+            return {}
+        stored = self._rows(totals.sparkSession, {p: parts[p] for p in open_parts if p in parts})
+        merged = self._add(stored, totals.where(part.isin(open_parts)))
         for name, expr in self.derived:
             merged = merged.withColumn(name, expr())
-        merged = merged.select(*self.columns(), F.lit(batch_id).cast("bigint").alias("_batch"))
-        if kept is not None:
-            merged = merged.unionByName(kept)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition)
-            .parquet(self.path)
-        )
+        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        merged.withColumn("_part", part).write.partitionBy("_part").parquet(folder)
+        return {p: {"folder": f"{folder}/_part={p}", "batch": batch_id} for p in open_parts}
+
+    def _rows(self, spark: SparkSession, parts: dict[str, dict]) -> DataFrame:
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(StructType.fromDDL(self.schema)).parquet(*(p["folder"] for p in parts.values()))
 
     def _add(self, base: DataFrame, fresh: DataFrame) -> DataFrame:
         """Stored and batch rows stacked and summed per key; null only when neither side has a value."""
-        types = {m: fresh.schema[m].dataType for m in self.measures}
-        stacked = base.select(*self.keys, *self.measures).unionByName(fresh.select(*self.keys, *self.measures))
+        columns = [*self.keys, *self.measures]
+        types = {m: base.schema[m].dataType for m in self.measures}
+        stacked = base.select(*columns).unionByName(fresh.select(*columns))
         return stacked.groupBy(*self.keys).agg(*[F.sum(m).cast(types[m]).alias(m) for m in self.measures])
 
+    def _folder(self, spark: SparkSession):
+        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits")
+        return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _parts(self, spark: SparkSession) -> tuple[int, dict[str, dict]]:
+        """Number of the last commit and the parts that it lists."""
+        folder, files = self._folder(spark)
+        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+        last = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        if not last:
+            return 0, {}
+        return last, json.loads(spark.read.text(f"{self.path}/commits/{last}.json", wholetext=True).first()[0])
+
+    def _publish(self, spark: SparkSession, commit: int, parts: dict[str, dict]) -> None:
+        folder, files = self._folder(spark)
+        path = spark._jvm.org.apache.hadoop.fs.Path
+        draft, final = path(folder, f"{uuid.uuid4().hex}.draft"), path(folder, f"{commit}.json")
+        out = files.create(draft)
+        out.write(bytearray(json.dumps(parts).encode()))
+        out.close()
+        if files.exists(final) or not files.rename(draft, final):
+            raise RuntimeError(f"another job published commit {commit} of {self.path}")
+
 
 def merge_batches(table: KeyedTable, totals: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that merges ``totals(batch)`` into ``table``."""
@@ -113,12 +120,3 @@ def merge_batches(table: KeyedTable, totals: Callable[[DataFrame], DataFrame]) -
         table.merge(totals(batch), batch_id)
 
     return run
-
-
-def sum_columns(by: Sequence[str], sums: dict[str, Column]) -> Callable[[DataFrame], DataFrame]:
-    """Batch totals: ``sums`` per group of ``by``."""
-
-    def run(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*by).agg(*[expr.alias(name) for name, expr in sums.items()])
-
-    return run
