@@ -198,6 +198,15 @@ def pos_vs_ledger_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _fiscal_start(model: PnlModel, given: Date) -> dt.date:
+    """First day of fiscal year 1: the day given, else the Monday on or before the calendar's first day."""
+    if given is not None:
+        return as_date(given)
+    span = model.calendar_span()
+    first = span[0] if span else dt.date(2000, 1, 3)
+    return first - dt.timedelta(days=first.weekday())
+
+
 def fiscal_period_pnl(spark: SparkSession, source_dir: str, fiscal_year_start: Date = None) -> DataFrame:
     """P&L per location and fiscal period of a 4-4-5 calendar.
 
@@ -209,11 +218,7 @@ def fiscal_period_pnl(spark: SparkSession, source_dir: str, fiscal_year_start: D
     as in the weekly P&L.
     """
     model = PnlModel.from_folder(spark, source_dir)
-    start = as_date(fiscal_year_start)
-    if start is None:
-        span = model.calendar_span()
-        start = span[0] if span else dt.date(2000, 1, 3)
-        start = start - dt.timedelta(days=start.weekday())
+    start = _fiscal_start(model, fiscal_year_start)
     week_index = F.floor(F.datediff("week_start_date", F.lit(start)) / 7).cast("int")
     year_index = F.floor(week_index / 52).cast("int")
     week_in_year = week_index - year_index * 52
@@ -236,6 +241,36 @@ def fiscal_period_pnl(spark: SparkSession, source_dir: str, fiscal_year_start: D
     return pnl(tag(_dated_sales(model, ("brand",))), tag(_dated_costs(model)), by)
 
 
+def comparable_store_sales(spark: SparkSession, source_dir: str, fiscal_year_start: Date = None) -> DataFrame:
+    """Quarterly sales growth per brand over comparable locations, so that openings and closures don't distort it.
+
+    Quarters are the 13-week quarters of the fiscal calendar of
+    :func:`fiscal_period_pnl`. A location is comparable in a quarter when it has
+    sales rows in every week of that quarter and of the one before. Growth is
+    computed from the brand's sums.
+    """
+    model = PnlModel.from_folder(spark, source_dir)
+    start = _fiscal_start(model, fiscal_year_start)
+    weeks = _dated_sales(model, ("brand",)).groupBy("brand", "location_key", "week_start_date").agg(sum_money("net_sales").alias("net"))
+    full = (
+        weeks.groupBy("brand", "location_key", F.floor(F.datediff("week_start_date", F.lit(start)) / 91).cast("int").alias("quarter"))
+        .agg(F.count(F.lit(1)).alias("weeks"), sum_money("net").alias("net")).where("weeks = 13")
+    )
+    before = Window.partitionBy("location_key").orderBy("quarter")
+    comparable = full.select(
+        "*", F.lag("quarter").over(before).alias("prior_quarter"), F.lag("net").over(before).alias("prior_net")
+    ).where("prior_quarter = quarter - 1")
+    sums = comparable.groupBy("brand", "quarter").agg(
+        F.count(F.lit(1)).alias("comparable_locations"), sum_money("net").alias("net_sales"), sum_money("prior_net").alias("prior_net_sales")
+    )
+    change = (F.col("net_sales") - F.col("prior_net_sales")).cast("decimal(38,2)")
+    return sums.select(
+        "brand", (F.floor(F.col("quarter") / 4) + 1).cast("int").alias("fiscal_year"),
+        (F.pmod("quarter", F.lit(4)) + 1).cast("int").alias("fiscal_quarter"),
+        "comparable_locations", "net_sales", "prior_net_sales", ratio(change, "prior_net_sales").alias("growth"),
+    )
+
+
 # -- sales trends -----------------------------------------------------------------------
 
 

@@ -12,9 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.config import new_run_folder
+from tillroll.config import maybe_broadcast, new_run_folder
+from tillroll.functions.columns import fold_code, sum_money
 from tillroll.operators.calendar import date_dimension
-from tillroll.operators.dimension import crosswalk_conflicts
+from tillroll.operators.conform import union_all
+from tillroll.operators.dimension import code_lookup, crosswalk_conflicts
 from tillroll.operators.keys import accrue_costs, assign_location_keys
 from tillroll.operators.measures import pnl
 from tillroll.plans.common import as_date
@@ -55,6 +57,34 @@ def build_sales_fact(spark: SparkSession, source_dir: str, target: str | None =
     return write_table(PnlModel.from_folder(spark, source_dir).sales_fact(), path, "week_start_date").select(SALES_FACT_COLUMNS)
 
 
+def recover_orphan_sales(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write conformed sales with recovered orphan rows, and report per feed what was recovered and what stays lost.
+
+    An orphan row is recovered when its code differs only in letter case or
+    outer spaces from the codes of exactly one location. Rows still lost are
+    reported under a null location.
+    """
+    model = PnlModel.from_folder(spark, source_dir)
+    sales, reports = [model.conformed()], []
+    for feed in model.feeds:
+        owners = (
+            code_lookup(model.dimension, [feed.dim_code]).groupBy(fold_code("_code").alias("_fold"))
+            .agg(F.min("location_key").alias("location_key"), F.max("location_key").alias("_last"))
+            .where((F.col("location_key") == F.col("_last")) & (F.col("_fold") != "")).drop("_last")
+        )
+        owners = maybe_broadcast(owners, model.small_dimension)
+        orphans = model.orphans(feed)
+        match = fold_code("source_code") == F.col("_fold")
+        sales.append(orphans.join(owners, match).select("location_key", "transaction_date", "net_sales"))
+        # One row per code before the join, so that no code is hot in it.
+        codes = orphans.groupBy("source_code").agg(F.count(F.lit(1)).alias("n"), sum_money("net_sales").alias("net"))
+        reports.append(codes.join(owners, match, "left").select(F.lit(feed.name).alias("feed"), "location_key", "n", "net"))
+    write_table(union_all(sales), _target(spark, target, "recovered_sales"))
+    return union_all(reports).groupBy("feed", "location_key").agg(
+        F.sum("n").alias("orphan_rows"), sum_money("net").alias("net_sales")
+    )
+
+
 def build_ledger_fact(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Write the ledger fact (resolved postings, costs positive and split) and read it back."""
     path = _target(spark, target, "fct_gl")
@@ -194,5 +224,6 @@ __all__ = [
     "build_sales_fact",
     "export_conformed_sales",
     "load_extracts",
+    "recover_orphan_sales",
     "refresh_pnl_model",
 ]
