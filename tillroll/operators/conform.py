@@ -23,17 +23,18 @@ class Feed:
 
     A net feed delivers ``net_column`` already net of discounts; a gross feed
     delivers ``gross_column`` and the net is gross minus ``deduction_column``
-    (null when either is null).
+    (null when either is null). Conforming needs no ids, guests or, for a net
+    feed, deductions; only the reports on those do.
     """
 
     name: str
     table: str
-    id_column: str
     code_column: str
     date_column: str
     dim_code: str
-    deduction_column: str
-    guests_column: str
+    id_column: str | None = None
+    deduction_column: str | None = None
+    guests_column: str | None = None
     net_column: str | None = None
     gross_column: str | None = None
 

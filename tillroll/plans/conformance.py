@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import maybe_broadcast
 from tillroll.functions.columns import sum_money, week_start
-from tillroll.operators.conform import QU, TOAST
+from tillroll.operators.conform import QU, TOAST, union_all
 from tillroll.operators.dimension import add_source_key, code_bridge, code_lookup
 from tillroll.operators.measures import sales_by
 from tillroll.plans.common import one_row
@@ -33,6 +33,12 @@ def sales_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_by(model.conformed(("brand",)), ["brand"]).orderBy(F.asc_nulls_last("brand"))
 
 
+def sales_by_feed_and_brand(model: PnlModel) -> DataFrame:
+    """Conformed transactions and net sales per feed and brand, for whatever feeds the model is configured with."""
+    parts = [model.resolved(feed, ("brand",)).select(F.lit(feed.name).alias("feed"), "brand", "net_sales") for feed in model.feeds]
+    return sales_by(union_all(parts), ["feed", "brand"])
+
+
 def conformed_sales_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row conservation, orphan counts and an amount reconciliation computed without the join.
 

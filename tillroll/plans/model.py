@@ -37,14 +37,19 @@ class PnlModel:
         extracts: Extracts,
         feeds: Sequence[Feed] = POS_FEEDS,
         dimension: DataFrame | None = None,
+        feed_rows: Mapping[str, DataFrame] | None = None,
     ):
-        """``dimension`` replaces the repaired dimension, e.g. with a stored copy of it."""
+        """``dimension`` replaces the repaired dimension, e.g. with a stored copy of it.
+
+        ``feed_rows`` holds the rows of feeds, by feed name, that don't come from the extract of their table.
+        """
         self.spark = spark
         self.extracts = extracts
         self.feeds = tuple(feeds)
         if dimension is None:
             dimension = repair_dimension(extracts.dim_locations, extracts.qu_location_crosswalk)
         self.dimension = dimension
+        self.feed_rows = dict(feed_rows or {})
 
     @classmethod
     def from_folder(cls, spark: SparkSession, source_dir: str) -> "PnlModel":
@@ -64,7 +69,7 @@ class PnlModel:
     # -- POS feeds ------------------------------------------------------------------
 
     def feed_frame(self, feed: Feed) -> DataFrame:
-        return getattr(self.extracts, feed.table)
+        return self.feed_rows[feed.name] if feed.name in self.feed_rows else getattr(self.extracts, feed.table)
 
     def normalized(self, feed: Feed, extra: Extra | None = None) -> DataFrame:
         return normalize_feed(self.feed_frame(feed), feed, extra(feed) if extra else None)

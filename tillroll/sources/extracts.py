@@ -10,9 +10,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tillroll.sources.schemas import EXTRACTS
 
@@ -83,6 +83,47 @@ def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFram
     )
 
 
+#: How values of each type are written in a CSV delivery; a money amount has at most two decimals.
+CSV_VALUES = {"date": r"^\d{4}-\d\d-\d\d$", "int": r"^[+-]?\d+$", "bigint": r"^[+-]?\d+$", "decimal(12,2)": r"^[+-]?\d+(\.\d{1,2})?$"}
+
+
+def _typed(field: StructField) -> Column:
+    """A text column as the declared type; a value that doesn't fit fails the job, and so does a null where none may be."""
+    value, kind = F.nullif(F.col(field.name), F.lit("")), field.dataType.simpleString()
+    typed = F.when(value.rlike(CSV_VALUES[kind]), value.try_cast(field.dataType)) if kind in CSV_VALUES else value
+    fault = F.raise_error(F.concat(F.lit(f"{field.name} can't be "), F.coalesce(value, F.lit("empty"))))
+    fits = typed.isNotNull() | (value.isNull() & F.lit(field.nullable))
+    return F.when(fits, typed).otherwise(fault).alias(field.name)
+
+
+def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an extract of a CSV delivery, its columns bound by the header's names in any order.
+
+    An empty field is null; every other text stays as it is, with its spaces,
+    quotes and line breaks. As quoted values may hold line breaks, a file is
+    read by one task: large extracts are delivered in several files, all with the same header.
+    """
+    options = {"header": True, "multiLine": True, "escape": '"', "mode": "FAILFAST"}
+    header = spark.read.csv(path, **options).columns
+    if sorted(header) != sorted(schema.names):
+        raise ValueError(f"{path} has columns {', '.join(header)} instead of {', '.join(schema.names)}")
+    texts = StructType([StructField(name, StringType()) for name in header])
+    return spark.read.csv(path, schema=texts, enforceSchema=False, **options).select(*map(_typed, schema))
+
+
+def read_deliveries(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
+    """POS rows of one feed with the day each was received (``<feed>_deliveries``)."""
+    schema = StructType([*EXTRACTS[f"{feed}_transactions"], StructField("received_date", DateType())])
+    return spark.read.schema(schema).parquet(extract_path(source_dir, f"{feed}_deliveries"))
+
+
+def replace_table(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
+    """Let ``table`` name the Parquet files at ``path`` instead of those it named before, which stay on storage."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+
+
 def write_extract(df: DataFrame, path: str, columns: Iterable[str]) -> None:
     """Write ``df`` as a comma-separated extract with a header and a fixed column order.
 
