@@ -24,11 +24,6 @@ def date_dimension(spark: SparkSession, start: dt.date, end: dt.date) -> DataFra
     )
 
 
-def with_week(df: DataFrame, date: str, name: str = "week_start_date") -> DataFrame:
-    """Tag rows with the Monday on or before ``date``; a null date gives a null week."""
-    return df.withColumn(name, week_start(date))
-
-
 def anchor_week(start: dt.date, end: dt.date, as_of: dt.date | None) -> dt.date | None:
     """Monday of the latest calendar day on or before ``as_of`` (default the calendar end)."""
     as_of = end if as_of is None else as_of

@@ -237,8 +237,22 @@ def week_measures(
     )
 
 
-def week_anchor_days(trend: DataFrame, span: tuple[dt.date, dt.date]) -> DataFrame:
-    """Keep the trend rows anchored at each week's last calendar day (Sunday or the calendar end)."""
-    _, end = span
-    last_day = F.least(F.date_add(week_start("date"), 6), F.lit(end))
-    return trend.where(F.col("date") == last_day).withColumn("week_start_date", week_start("date"))
+def weekly_rolling_average(
+    rows: DataFrame, by: Sequence[str], end: dt.date, days: int = 28, date: str = "transaction_date"
+) -> DataFrame:
+    """The rolling average anchored at each week's last calendar day: ``(by..., week_start_date, avg_weekly_sales)``.
+
+    ``end`` is the calendar's last day and the anchor of the week that holds
+    it; ``rows`` has no later days. Day sums are added to each of the few weeks
+    whose range they fall into, so only one anchor a week is computed and no
+    window runs over all days of a group. Weeks without sales in range have no row.
+    """
+    anchor = F.least(F.date_add("week_start_date", 6), F.lit(end))
+    reached = F.array(*(F.date_add(week_start(date), 7 * k) for k in range(days // 7 + 1)))
+    weekly = (
+        daily_totals(rows, by, date=date).select(*by, date, "net_sales", F.explode(reached).alias("week_start_date"))
+        .where((F.col("week_start_date") <= F.lit(end)) & (F.col(date) > F.date_sub(anchor, days)))
+        .groupBy(*by, "week_start_date", week_start(date).alias("_week")).agg(F.sum("net_sales").alias("_s"))
+    )
+    average = weekly.groupBy(*by, "week_start_date").agg(ratio(F.sum("_s"), F.count("_s")).alias("avg_weekly_sales"))
+    return average.where("avg_weekly_sales is not null")

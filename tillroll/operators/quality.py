@@ -42,12 +42,14 @@ def constraint_violations(
 def duplicate_ids(df: DataFrame, id_column: str) -> DataFrame:
     """Ids on two or more rows: ``(id, rows, distinct_rows, exact_repeat)``.
 
-    Rows are first grouped whole (nulls equal to nulls), then by id. Both
+    A first pass over the ids alone finds those that repeat. Only their rows
+    are read whole and grouped (nulls equal to nulls), then grouped by id. All
     steps aggregate partially before their shuffle, so an id repeated on a
     large share of the rows is collapsed map-side instead of landing whole
     in one task.
     """
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    again = df.groupBy(F.col(id_column).alias("_id")).count().where("count > 1").select("_id")
+    whole = df.join(again, F.col(id_column).eqNullSafe(F.col("_id")), "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         whole.groupBy(id_column)
         .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))

@@ -24,7 +24,7 @@ from tillroll.operators.measures import (
     rolling_average,
     rolling_trend,
     sales_by,
-    week_anchor_days,
+    weekly_rolling_average,
     week_measures,
 )
 from tillroll.plans.common import as_date
@@ -526,10 +526,8 @@ def rolling_avg_trend_weekly(spark: SparkSession, source_dir: str, start: Date =
     """The rolling four-week average per location anchored at each week's last calendar day."""
     model = PnlModel.from_folder(spark, source_dir)
     span = _span(model, start, end) or NO_FACTS
-    rows = model.conformed()
-    return week_anchor_days(rolling_trend(rows, ["location_key"], span), span).select(
-        "location_key", "week_start_date", "avg_weekly_sales"
-    )
+    rows = model.conformed().where(F.col("transaction_date").between(*map(F.lit, span)))
+    return weekly_rolling_average(rows, ["location_key"], span[1])
 
 
 def current_week_vs_rolling_avg(spark: SparkSession, source_dir: str, as_of: Date = None, start: Date = None,

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import new_run_folder
-from tillroll.functions.columns import ratio, week_start
-from tillroll.operators.measures import daily_totals, pnl
+from tillroll.operators.measures import pnl, weekly_rolling_average
 from tillroll.plans.common import as_date
 from tillroll.plans.tables import STORED, refresh_pnl_model
 
@@ -28,20 +27,6 @@ def _dated(fact: DataFrame, date: str, low: dt.date, high: dt.date) -> DataFrame
     return fact.where(weeks & F.col(date).between(F.lit(low), F.lit(high)))
 
 
-def weekly_rolling_average(sales: DataFrame, by: str, end: dt.date) -> DataFrame:
-    """Average weekly sales in the 28 days up to each week's last day, which is ``end`` for the week that holds it.
-
-    Day sums are added to each of the weeks whose range they fall into, five
-    at most, so that no window runs over all days of a group.
-    """
-    anchor = F.least(F.date_add("_for", 6), F.lit(end))
-    reached = daily_totals(sales, [by]).select(
-        by, "transaction_date", "net_sales", F.explode(F.array(*(F.date_add(week_start("transaction_date"), 7 * k) for k in range(5)))).alias("_for")
-    ).where((F.col("_for") <= F.lit(end)) & (F.col("transaction_date") > F.date_sub(anchor, ROLLING_DAYS)))
-    weeks = reached.groupBy(by, "_for", week_start("transaction_date").alias("_week")).agg(F.sum("net_sales").alias("_s"))
-    return weeks.groupBy(by, F.col("_for").alias("week_start_date")).agg(ratio(F.sum("_s"), F.count("_s")).alias("avg_weekly_sales"))
-
-
 def stored_trend(
     spark: SparkSession, model_dir: str, start: str | dt.date, end: str | dt.date, brand: str | None = None,
     region: str | None = None, location_key: int | None = None,
@@ -65,7 +50,7 @@ def stored_trend(
     by_week = pnl(
         _dated(sales, "transaction_date", start, until), _dated(chosen("fct_gl"), "posting_date", start, until), ["region", "week_start_date"]
     )
-    rolling = weekly_rolling_average(_dated(sales, "transaction_date", start - dt.timedelta(days=ROLLING_DAYS + 6), until), "region", until)
+    rolling = weekly_rolling_average(_dated(sales, "transaction_date", start - dt.timedelta(days=ROLLING_DAYS + 6), until), ["region"], until, ROLLING_DAYS)
     rolling = rolling.toDF("_region", "_week", "avg_weekly_sales")
     same = F.col("region").eqNullSafe(F.col("_region")) & (F.col("week_start_date") == F.col("_week"))
     return by_week.join(rolling, same, "left").drop("_region", "_week")

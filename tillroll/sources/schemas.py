@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -89,19 +88,3 @@ CONFORMED_SALES = _schema(
     ("transaction_date", DateType(), True),
     ("net_sales", NET_MONEY, True),
 )
-
-ROW_COUNTS = _schema(("table_name", StringType(), False), ("row_count", LongType(), False))
-
-VALIDATION = _schema(
-    ("toast_rows", LongType(), False),
-    ("qu_rows", LongType(), False),
-    ("conformed_rows", LongType(), False),
-    ("toast_orphans", LongType(), False),
-    ("qu_orphans", LongType(), False),
-    ("toast_net", SUM_MONEY, True),
-    ("qu_net", SUM_MONEY, True),
-    ("conformed_net", SUM_MONEY, True),
-    ("difference", SUM_MONEY, True),
-    ("rows_balanced", BooleanType(), True),
-    ("amounts_balanced", BooleanType(), True),
-)
