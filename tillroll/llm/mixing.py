@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -100,27 +102,50 @@ def balance(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     return state.drop("open")
 
 
+def _whole_copies(sizes: np.ndarray, rates: np.ndarray) -> list[int]:
+    """Copies of each document of a run, given from the longest to the shortest.
+
+    Each gets the number that leaves the fewest words owed to it and the longer
+    ones, among those with which the shorter ones can still make up the run's
+    words. The run misses these by more than half its shortest document only if
+    some document is longer than twice all shorter ones together.
+    """
+    left, most, owed, copies = float(sizes @ rates), MAX_COPIES * int(sizes.sum()), 0.0, []
+    for size, rate in zip(sizes.tolist(), rates.tolist(), strict=True):
+        most -= MAX_COPIES * size
+        owed += size * rate
+        best = min(
+            (max(left - n * size - most, n * size - left, 0.0), abs(owed - n * size), abs(rate - n), n) for n in range(MAX_COPIES + 1)
+        )[-1]
+        left, owed = left - best * size, owed - best * size
+        copies.append(best)
+    return copies
+
+
+def _round_run(run: pa.Table) -> pa.Table:
+    run = run.sort_by([("size", "descending"), ("place", "ascending")])
+    copies = _whole_copies(run["size"].to_numpy(), run["rate"].to_numpy())
+    return run.drop_columns(["run", "place", "rate"]).append_column("copies", pa.array(copies, pa.int64()))
+
+
 def round_to_copies(docs: DataFrame, tilts: DataFrame) -> DataFrame:
     """``docs`` (doc_id, source, size) with the source's sizes and target, and ``copies``.
 
-    Every document gets the whole part of its rate. The fractions are summed
-    over the source's documents in order of size, and a document gets one more
-    copy where the sum passes a whole number: neighbours of like size stand in
-    for each other, so a source's words stay near its target. Ties go by a hash
-    of the id, so reruns agree. Sources of more than RUN_ROWS documents are
-    summed in several runs.
+    A source's documents are rounded from the longest to the shortest, and the
+    words that rounding adds or takes are carried to the next ones, so a
+    source's words stay near its target even if one document is very long. Ties
+    go by a hash of the id, so reruns agree. Sources of more than RUN_ROWS
+    documents are rounded in several runs.
     """
     counts = docs.groupBy("source").agg(F.ceil(F.count("*") / RUN_ROWS).alias("runs")).withColumnRenamed("source", "_counted")
     known = stage(tilts.join(counts, F.expr("_counted <=> source")).withColumnRenamed("source", "_source"), "source_tilts")
-    rated = docs.join(known, F.expr("_source <=> source")).withColumn("rate", _rate(F.col("tilt"), F.col("size") / F.col("scale")))
     place = F.xxhash64("doc_id")
-    run = Window.partitionBy("source", F.pmod(place, F.col("runs"))).orderBy(F.desc("size"), place)
-    part = F.col("rate") - F.floor("rate")
-    upto = F.sum(part).over(run.rowsBetween(Window.unboundedPreceding, 0))
-    copies = F.floor("rate") + F.floor(upto + 0.5) - F.floor(F.coalesce(F.lag("upto").over(run), F.lit(0.0)) + 0.5)
-    return rated.withColumn("upto", upto).withColumn("copies", copies).select(
-        "doc_id", "source", "size", "source_size", "target", "copies"
+    rated = docs.join(known, F.expr("_source <=> source")).select(
+        "doc_id", "source", "size", "source_size", "target", F.pmod(place, F.col("runs")).alias("run"), place.alias("place"),
+        _rate(F.col("tilt"), F.col("size") / F.col("scale")).alias("rate"),
     )
+    result = rated.drop("run", "place", "rate").withColumn("copies", F.lit(0).cast("bigint")).schema
+    return rated.groupBy("source", "run").applyInArrow(_round_run, result)
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
