@@ -20,13 +20,14 @@ CERTAIN = {
 MIN_ASSIGNED = 8
 
 #: Weak candidates: account names, endpoints and long random-looking strings.
-#: Each is common by itself.
+#: Each is common by itself. What follows a name in front of an endpoint's host is a password, not the name's value.
 WEAK_KINDS = {
-    "identifier": r"""(?i:client_?id|account|username|user|login)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""",
+    "identifier": r"""(?i:client_?id|account|username|user|login)(?<!://[\w.+-]{1,64})["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""",
     "endpoint": r"""[a-z][a-z0-9+.-]{1,30}://[^\s"'<>]+|(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.])""",
     "secret": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}",
 }
-WEAK = "|".join(f"(?:{p})" for p in WEAK_KINDS.values())
+#: A long string inside an endpoint may be a path in plain words: one part of it must mix letters and digits.
+RANDOM_PART = r"(?:^|/)(?=[^/]*(?:\d[A-Za-z]|[A-Za-z]\d))[^/]{20,}"
 RANK = {kind: i for i, kind in enumerate([*CERTAIN, *WEAK_KINDS])}
 
 #: What completes a weak part: the kinds of which one must start nearby.
@@ -49,16 +50,6 @@ def _hits(text: Column, kind: str, pattern: str) -> Column:
     )
 
 
-def _weak_kind(value: Column) -> Column:
-    """The kind of a weak match; a long string needs letters and digits to look random."""
-    random = value.rlike(r"\d") & value.rlike("[A-Za-z]")
-    return (
-        F.when(value.rlike(f"^(?:{WEAK_KINDS['identifier']})$"), "identifier")
-        .when(value.rlike(f"^(?:{WEAK_KINDS['endpoint']})$"), "endpoint")
-        .when(random, "secret")
-    )
-
-
 def _spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every match with its place in code points, and for every text one row without kind.
 
@@ -66,7 +57,7 @@ def _spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     none = F.struct(*(F.lit(None).cast(t).alias(c) for c, t in (("scan", "string"), ("pos", "int"), ("gap", "int"), ("value", "string"))))
-    scans = F.concat(F.array(none), *(_hits(text, kind, p) for kind, p in {**CERTAIN, "weak": WEAK}.items()))
+    scans = F.concat(F.array(none), *(_hits(text, kind, p) for kind, p in {**CERTAIN, **WEAK_KINDS}.items()))
     hits = stage(
         docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), scans.alias("hits"))
         .select("doc_id", "row", F.explode("hits").alias("hit"))
@@ -77,7 +68,8 @@ def _spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     length = F.char_length("value")
     end = F.sum(F.col("gap") + length).over(before)
     long_enough = F.char_length(F.regexp_extract("value", ASSIGNMENT, 2)) >= MIN_ASSIGNED
-    kind = F.when(F.col("scan") == "weak", _weak_kind(F.col("value"))).when((F.col("scan") != "assign") | long_enough, F.col("scan"))
+    random = F.col("value").rlike(r"\d") & F.col("value").rlike("[A-Za-z]")
+    kind = F.when(F.when(F.col("scan") == "assign", long_enough).when(F.col("scan") == "secret", random).otherwise(True), F.col("scan"))
     return hits.select("doc_id", "row", kind.alias("kind"), (end - length).alias("start"), end.alias("end"), "value")
 
 
@@ -87,6 +79,8 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id", te
     Certain findings always count. A weak part counts only if a part that
     completes it starts within ``scope`` characters: an account name or an
     endpoint needs a secret, and a random-looking string needs one of those.
+    A secret may lie inside the endpoint that it completes; the value of an
+    account name is no secret of its own.
     Parts meet in an interval join on the row and the stretch of text, and the
     semi join keeps each part once however many partners it has.
 
@@ -97,10 +91,17 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id", te
     spans = _spans(docs, id_col, text_col)
     certain = F.col("kind").isin(*CERTAIN)
     order = Window.partitionBy("row").orderBy("start", "end")
+
+    def inside(*kinds: str) -> Column:
+        ends = F.max(F.when(F.col("kind").isin(*kinds), F.col("end"))).over(Window.partitionBy("row").orderBy("start"))
+        return F.coalesce(ends >= F.col("end"), F.lit(False))
+
     reached = F.max(F.when(certain, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
     follows = F.min(F.when(certain, F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
     apart = (F.coalesce(reached, F.lit(0)) <= F.col("start")) & F.coalesce(follows >= F.col("end"), F.lit(True))
-    parts = stage(spans.withColumn("apart", apart).where(certain | F.col("kind").isNull() | F.col("apart")).drop("apart"), "secret_parts")
+    own = ~inside("identifier") & (~inside("endpoint") | F.col("value").rlike(RANDOM_PART))
+    counts = F.when(F.col("kind") == "endpoint", ~inside(*CERTAIN)).when(F.col("kind") == "secret", apart & own).when(F.col("kind") == "identifier", apart)
+    parts = stage(spans.withColumn("counts", F.coalesce(counts, F.lit(True))).where("counts").drop("counts"), "secret_parts")
 
     needs = F.create_map(*(x for k, v in COMPLEMENTS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))))
     weak = parts.where(F.col("kind").isin(*WEAK_KINDS)).withColumn("stretch", F.floor(F.col("start") / scope)).withColumn("needs", needs[F.col("kind")])
