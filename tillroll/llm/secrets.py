@@ -30,13 +30,13 @@ WEAK_KINDS = {
 RANDOM_PART = r"(?:^|/)(?=[^/]*(?:\d[A-Za-z]|[A-Za-z]\d))[^/]{20,}"
 RANK = {kind: i for i, kind in enumerate([*CERTAIN, *WEAK_KINDS])}
 
-#: What completes a weak part: the kinds of which one must start nearby.
+#: What completes a weak part: the kinds of which one must be nearby.
 COMPLEMENTS = {
     "identifier": ("assign", "hex", "secret"),
     "endpoint": ("assign", "hex", "secret"),
     "secret": ("access", "identifier", "endpoint"),
 }
-#: Characters between the starts of parts that belong together.
+#: Most characters between the end of a part and the start of another that belongs to it.
 SCOPE = 200
 
 
@@ -77,12 +77,12 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id", te
     """One row per row of ``docs``: doc_id and ``found``, an array of (start, rank, kind, end, value).
 
     Certain findings always count. A weak part counts only if a part that
-    completes it starts within ``scope`` characters: an account name or an
+    completes it is at most ``scope`` characters away: an account name or an
     endpoint needs a secret, and a random-looking string needs one of those.
     A secret may lie inside the endpoint that it completes; the value of an
     account name is no secret of its own.
-    Parts meet in an interval join on the row and the stretch of text, and the
-    semi join keeps each part once however many partners it has.
+    Parts meet in an interval join on the row and the stretches of text that
+    they touch; each part is kept once however many partners it has.
 
     Positions are code points, ends are exclusive, and ``found`` is in order of
     start. Null and empty texts have no findings. Repeated rows are scanned
@@ -104,14 +104,15 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE, id_col: str = "doc_id", te
     parts = stage(spans.withColumn("counts", F.coalesce(counts, F.lit(True))).where("counts").drop("counts"), "secret_parts")
 
     needs = F.create_map(*(x for k, v in COMPLEMENTS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))))
-    weak = parts.where(F.col("kind").isin(*WEAK_KINDS)).withColumn("stretch", F.floor(F.col("start") / scope)).withColumn("needs", needs[F.col("kind")])
+    first, last = F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)
+    weak = parts.where(F.col("kind").isin(*WEAK_KINDS)).select("*", F.explode(F.sequence(first, last)).alias("stretch"), needs[F.col("kind")].alias("needs"))
     around = parts.where("kind is not null").select(
-        F.col("row").alias("_row"), F.col("kind").alias("_kind"), F.col("start").alias("_start"),
-        F.explode(F.sequence(F.floor(F.col("start") / scope) - 1, F.floor(F.col("start") / scope) + 1)).alias("_stretch"),
+        F.col("row").alias("_row"), F.col("kind").alias("_kind"), F.col("start").alias("_start"), F.col("end").alias("_end"),
+        F.explode(F.sequence(first - 1, last + 1)).alias("_stretch"),
     )
-    near = F.abs(F.col("start") - F.col("_start")) <= scope
+    near = (F.col("start") - F.col("_end") <= scope) & (F.col("_start") - F.col("end") <= scope)
     meets = (F.col("row") == F.col("_row")) & (F.col("stretch") == F.col("_stretch")) & near & F.array_contains(F.col("needs"), F.col("_kind"))
-    linked = weak.join(around, meets, "left_semi").drop("stretch", "needs")
+    linked = weak.join(around, meets, "left_semi").drop("stretch", "needs").dropDuplicates(["row", "kind", "start"])
 
     rank = F.create_map(*(F.lit(x) for pair in RANK.items() for x in pair))[F.col("kind")]
     finding = F.when(F.col("kind").isNotNull(), F.struct("start", rank.alias("rank"), "kind", "end", "value"))
