@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import read_documents, stage
@@ -13,13 +13,14 @@ TITLES = {
     "f": "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Госпожа",
     "n": "Dr|Prof",
 }
-NAME = r"\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)?"
+TITLE = rf"\b(?:{'|'.join(TITLES.values())})\b"
+NAME = rf"(?!{TITLE})\p{{Lu}}\p{{L}}+(?:-\p{{Lu}}\p{{L}}+)?"
 ENTITIES = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){3}(?!\w)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)",
-    "person": rf"\b(?:{'|'.join(TITLES.values())})\b\.? {NAME}(?: {NAME})?",
+    "person": rf"(?:{TITLE}\.? )+{NAME}(?: {NAME})?",
 }
 ANY = "|".join(f"(?:{p})" for p in ENTITIES.values())
 
@@ -49,10 +50,41 @@ def _kind(value: Column) -> Column:
 
 def _entity(kind: Column, value: Column) -> Column:
     """What makes two mentions the same entity: digits, or letters without case and title."""
-    name = F.regexp_replace(F.lower(value), rf"(?iu)^(?:{'|'.join(TITLES.values())})\b\.? ", "")
+    name = F.regexp_replace(F.lower(value), rf"(?iu)^(?:{TITLE}\.? )+", "")
     return F.when(kind.isin("card", "phone"), F.regexp_replace(value, r"\D", "")).when(kind == "person", name).otherwise(F.lower(value))
 
 
+def _pattern(text: Column) -> Column:
+    """What to replace in a text: every kind of mention, and the names after its titles wherever they stand, whole or in part."""
+    titled = F.regexp_extract_all(text, F.lit(ENTITIES["person"]), F.lit(0))
+    names = F.transform(titled, lambda x: F.regexp_replace(x, rf"^(?:{TITLE}\.? )+", ""))
+    forms = F.array_distinct(F.concat(names, F.flatten(F.transform(names, lambda x: F.split(x, " ")))))
+    longest_first = F.array_sort(forms, lambda a, b: F.char_length(b) - F.char_length(a))
+    again = F.concat(F.lit(rf"{ANY}|(?<![\p{{L}}\p{{N}}_])(?=\p{{Lu}})(?iu:"), F.array_join(longest_first, "|"), F.lit(r")(?![\p{L}\p{N}_])"))
+    return F.when(F.size(forms) > 0, again).otherwise(ANY)
+
+
+def _join_short_forms(people: DataFrame) -> DataFrame:
+    """``people`` (place, pos, value, kind, entity) with single names joined to a full name of the same text.
+
+    That is the last one before the mention, or else the first after it, that
+    has the name as a part and whose titles don't contradict the mention's.
+    """
+    full = F.when(F.col("entity").contains(" "), F.col("entity"))
+    known = F.min(_gender(F.col("value"))).over(Window.partitionBy("place", "entity"))
+    parts = people.withColumn("known", known).select("*", F.posexplode(F.split("entity", " ")).alias("at", "part"))
+    near = Window.partitionBy("place", "part").orderBy("pos")
+
+    def nearest(other: str) -> Column:
+        fits = F.when(F.col("known") != other, full)
+        before = F.last(fits, ignorenulls=True).over(near.rowsBetween(Window.unboundedPreceding, 0))
+        return F.coalesce(before, F.first(fits, ignorenulls=True).over(near.rowsBetween(0, Window.unboundedFollowing)))
+
+    gender = _gender(F.col("value"))
+    person = F.when(gender == "m", nearest("f")).when(gender == "f", nearest("m")).otherwise(nearest(""))
+    return parts.withColumn("entity", F.coalesce(full, person, "entity")).where("at = 0").select(*people.columns)
+
+
 def _gender(value: Column) -> Column:
     return F.when(value.rlike(rf"^(?:{TITLES['m']})\b"), "m").when(value.rlike(rf"^(?:{TITLES['f']})\b"), "f").otherwise("n")
 
@@ -114,20 +146,24 @@ def assign_surrogates(entities: DataFrame, key: str, max_attempts: int = 64) ->
     raise RuntimeError(f"{open_.count()} entities have no free surrogate after {max_attempts} attempts")
 
 
-def _in_format(kind: Column, value: Column, surrogate: Column) -> Column:
-    """The surrogate as this mention is written: digits between its own signs, a name after its own title."""
+def _in_format(kind: Column, value: Column, entity: Column, surrogate: Column) -> Column:
+    """The surrogate as this mention is written: digits between its own signs, a name after its own title and as short."""
     signs = F.split(value, r"\d", -1)
     digits = F.array_join(F.zip_with(signs, F.split(surrogate, "(?<=.)(?=.)"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    title = F.regexp_extract(value, rf"^(?:{'|'.join(TITLES.values())})\b\.? ", 0)
-    return F.when(kind.isin("card", "phone"), digits).when(kind == "person", F.concat(title, surrogate)).otherwise(surrogate)
+    title = F.regexp_extract(value, rf"^(?:{TITLE}\.? )+", 0)
+    at = F.array_position(F.split(entity, " "), _entity(kind, value)).cast("int")
+    name = F.when(at > 0, F.get(F.split(surrogate, " "), at - 1)).otherwise(surrogate)
+    return F.when(kind.isin("card", "phone"), digits).when(kind == "person", F.concat(title, name)).otherwise(surrogate)
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, text with surrogates, n_replaced.
 
     E-mail addresses, IPv4 addresses, payment cards, international phone
-    numbers and names after a title are replaced. Mentions of one entity get
-    one surrogate in every document, and different entities different ones.
+    numbers and names after a title are replaced, and these names also where
+    they stand in the same text without title or in part. Mentions of one entity
+    get one surrogate in every document, and different entities different ones;
+    a part of a name gets the same part of the surrogate.
     Texts without a mention, null and empty ones included, pass unchanged and
     are not shuffled.
     """
@@ -136,17 +172,20 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     clean = own.where(~hit).withColumn("n_replaced", F.lit(0))
     # Equal rows have equal mentions, so id and text together name a row.
     place = F.sha2(F.concat_ws("\x1f", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text"), 256)
-    dirty = own.where(hit).withColumn("place", place)
-    values = F.regexp_extract_all(F.col("text"), F.lit(ANY), F.lit(0))
+    # Written once, so that patterns are only built and run for texts with a mention.
+    dirty = stage(own.where(hit).withColumn("place", place).withColumn("pattern", _pattern(F.col("text"))), "texts_with_mentions")
+    values = F.regexp_extract_all("text", "pattern", F.lit(0))
     found = dirty.select("place", values.alias("values")).select("place", F.posexplode("values").alias("pos", "value")).distinct()
     found = found.withColumn("kind", _kind(F.col("value")))
-    mentions = stage(found.withColumn("entity", _entity(F.col("kind"), F.col("value"))), "mentions")
+    found = stage(found.withColumn("entity", _entity(F.col("kind"), F.col("value"))), "found")
+    people = F.col("kind") == "person"
+    mentions = stage(found.where(~people).unionByName(_join_short_forms(found.where(people))), "mentions")
     gender = F.when(F.col("kind") == "person", _gender(F.col("value")))
     entities = stage(mentions.groupBy("kind", "entity").agg(F.coalesce(F.min(gender), F.lit("n")).alias("gender")), "entities")
     named = mentions.join(assign_surrogates(entities, key).select("kind", "entity", "surrogate"), ["kind", "entity"])
-    written = named.select("place", F.struct("pos", _in_format(F.col("kind"), F.col("value"), F.col("surrogate")).alias("new")).alias("m"))
+    written = named.select("place", F.struct("pos", _in_format(*map(F.col, ("kind", "value", "entity", "surrogate"))).alias("new")).alias("m"))
     by_row = written.groupBy("place").agg(F.array_sort(F.collect_list("m")).alias("m"))
-    between = F.split(F.col("text"), ANY, -1)
+    between = F.split("text", F.col("pattern"), -1)
     text = F.array_join(F.zip_with(between, F.col("m.new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = dirty.join(by_row, "place").select("doc_id", text.alias("text"), F.size("m").alias("n_replaced"))
     return clean.unionByName(changed)
