@@ -8,6 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +18,44 @@ from tillroll.llm.common import read_documents
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's training text was cut into pieces before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space too long for the pattern's look-ahead, which fails on about a million characters.
+LONG_SPACE_CHARS = 100_000
+LONG_SPACE = regex.compile(rf"(?<!\s)\s{{{LONG_SPACE_CHARS},}}")
 RULES = ("middle", "start")
 SECTION_TYPE = "array<struct<section:int,start:bigint,end:bigint,tokens:bigint,shared:bigint>>"
 
 
+class Encoder:
+    """The tokenizer of a rank file, for texts of any length and content."""
+
+    def __init__(self, ranks: bytes) -> None:
+        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.size = max(table.values()) + 1
+        #: Bytes of each token.
+        self.lengths = np.zeros(self.size, dtype=np.int64)
+        self.lengths[list(table.values())] = [len(token) for token in table]
+        self._text = tiktoken.Encoding("text", pat_str=PIECES, mergeable_ranks=table, special_tokens={})
+        self._piece = tiktoken.Encoding("piece", pat_str="(?s).+", mergeable_ranks=table, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of ``text``.
+
+        Very long white space is encoded apart, as the one piece that the
+        pattern makes of it: all of it, but for the last character before a word.
+        """
+        if len(text) < LONG_SPACE_CHARS:
+            return self._text.encode_ordinary(text)
+        ids, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            start, end = space.start(), space.end() - (space.end() < len(text))
+            ids += self._text.encode_ordinary(text[at:start]) + self._piece.encode_ordinary(text[start:end])
+            at = end
+        return ids + self._text.encode_ordinary(text[at:])
+
+
 @lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoder of a rank file and the byte length of each token."""
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    lengths = np.zeros(max(table.values()) + 1, dtype=np.int64)
-    lengths[list(table.values())] = [len(token) for token in table]
-    return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=table, special_tokens={}), lengths
+def encoder(ranks: bytes) -> Encoder:
+    return Encoder(ranks)
 
 
 def section_tokens(text: str | None, ranks: bytes, rule: str = "middle") -> list[dict]:
@@ -41,9 +69,9 @@ def section_tokens(text: str | None, ranks: bytes, rule: str = "middle") -> list
     """
     if not text:
         return []
-    encoding, lengths = _encoding(ranks)
+    known = encoder(ranks)
     raw = np.frombuffer(text.encode("utf-8"), dtype=np.uint8)
-    ends = np.cumsum(lengths[np.asarray(encoding.encode_ordinary(text))])
+    ends = np.cumsum(known.lengths[np.asarray(known.encode(text))])
     starts = np.concatenate(([0], ends[:-1]))
     breaks = np.flatnonzero(raw == 10) + 1
     lines = np.concatenate(([0], breaks[breaks < len(raw)]))
