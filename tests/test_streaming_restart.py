@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 import pytest
 
 from tests.conftest import EDGE_ROWS, D, write_delivery
+from tillroll.operators.conform import POS_FEEDS
 from tillroll.plans import measures
+from tillroll.plans.model import PnlModel
+from tillroll.sources.extracts import read_deliveries
 from tillroll.sources.schemas import EXTRACTS
 from tillroll.streaming import jobs
-from tillroll.streaming.merge import KeyedTable
 
 
 @pytest.fixture
@@ -20,25 +23,61 @@ def clean(spark, scratch):
     return write_delivery(spark, f"{scratch}/clean_{uuid.uuid4().hex}", rows)
 
 
-def test_merge_survives_a_stop_before_and_after_publishing(spark, scratch, monkeypatch):
+def test_a_replayed_batch_replaces_its_first_attempt(spark, scratch):
     table = jobs.orphan_totals_table(f"{scratch}/orphans_{uuid.uuid4().hex}")
     totals = lambda *rows: spark.createDataFrame(rows, table.schema)
     stored = lambda: sorted(tuple(r) for r in table.current(spark).collect())
     assert stored() == []
     table.merge(totals(("a", "x", 1, None), ("b", "x", 5, None)), 0)
-
-    def stop(*_):
-        raise InterruptedError
-
-    second = totals(("a", "x", 2, D("3.00")), ("a", "y", 1, D("1.00")))
-    with monkeypatch.context() as patched:
-        patched.setattr(KeyedTable, "_publish", stop)
-        with pytest.raises(InterruptedError):
-            table.merge(second, 1)
-    assert stored() == [("a", "x", 1, None), ("b", "x", 5, None)]
+    table.merge(totals(("a", "x", 9, D("9.00"))), 1)
     for _ in range(2):
-        table.merge(second, 1)
+        table.merge(totals(("a", "x", 2, D("3.00")), ("a", "y", 1, D("1.00"))), 1)
         assert stored() == [("a", "x", 3, 3), ("a", "y", 1, 1), ("b", "x", 5, None)]
+    table.merge(totals(("a", "x", 1, None)), 1, stream="other")
+    assert stored()[0] == ("a", "x", 4, 3)
+
+
+def test_weekly_sales_add_up_over_several_arrivals(spark, edge, scratch):
+    state, landing = (f"{scratch}/{name}_{uuid.uuid4().hex}" for name in ("state", "landing"))
+    rows = lambda df: sorted(map(repr, df.select("location_key", "week_start_date", "transactions", "net_sales").collect()))
+    for at in range(3):
+        for name in ("toast_transactions", "qu_transactions"):
+            part = [r for i, r in enumerate(EDGE_ROWS[name]) if i % 3 == at]
+            spark.createDataFrame(part, EXTRACTS[name]).coalesce(1).write.mode("append").parquet(f"{landing}/{name}.parquet")
+        found = jobs.streaming_weekly_sales_upsert(spark, edge, landing_dir=landing, state_dir=state, max_files_per_trigger=1)
+    assert rows(found) == rows(measures.net_sales_by_location_week(spark, edge))
+
+
+def test_weeks_close_once_later_sales_have_been_seen(spark, smallest, scratch):
+    """The stream over deliveries against a plain run, one delivery after the other."""
+    dimension = PnlModel.from_folder(spark, smallest).dimension.collect()
+    deliveries = {}
+    for feed in POS_FEEDS:
+        for r in read_deliveries(spark, smallest, feed.name).collect():
+            for place in dimension:
+                if r[feed.code_column] is not None and r[feed.code_column] == place[feed.dim_code] and r[feed.date_column]:
+                    net = r["net_sales"] if feed.net_column else None
+                    if feed.gross_column and r["gross_sales"] is not None and r["promo_deductions"] is not None:
+                        net = r["gross_sales"] - r["promo_deductions"]
+                    deliveries.setdefault(r["received_date"], []).append((place["location_key"], r[feed.date_column], net))
+    counted, latest, dropped = {}, dt.date.min, 0
+    for received in sorted(deliveries):
+        for key, date, net in deliveries[received]:
+            week = date - dt.timedelta(days=date.weekday())
+            if latest >= week + dt.timedelta(days=14):
+                dropped += 1
+            else:
+                counted.setdefault((key, week), []).append(net)
+        latest = max(latest, *(date for _, date, _ in deliveries[received]))
+    want = {
+        (*key, len(nets), sum(known) if (known := [n for n in nets if n is not None]) else None)
+        for key, nets in counted.items() if latest >= key[1] + dt.timedelta(days=14)
+    }
+    assert dropped and want
+    state = f"{scratch}/state_{uuid.uuid4().hex}"
+    for _ in range(2):
+        found = jobs.streaming_weekly_sales_with_watermark(spark, smallest, state_dir=state)
+        assert {tuple(r) for r in found.collect()} == want
 
 
 def test_feeds_without_orphans_give_no_rows(spark, clean, scratch):

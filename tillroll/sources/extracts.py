@@ -111,10 +111,14 @@ def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.csv(path, schema=texts, enforceSchema=False, **options).select(*map(_typed, schema))
 
 
+def delivery_schema(feed: str) -> StructType:
+    """Columns of a feed's rows with the day each was received."""
+    return StructType([*EXTRACTS[f"{feed}_transactions"], StructField("received_date", DateType())])
+
+
 def read_deliveries(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
     """POS rows of one feed with the day each was received (``<feed>_deliveries``)."""
-    schema = StructType([*EXTRACTS[f"{feed}_transactions"], StructField("received_date", DateType())])
-    return spark.read.schema(schema).parquet(extract_path(source_dir, f"{feed}_deliveries"))
+    return spark.read.schema(delivery_schema(feed)).parquet(extract_path(source_dir, f"{feed}_deliveries"))
 
 
 def replace_table(spark: SparkSession, table: str, path: str, schema: StructType) -> None:

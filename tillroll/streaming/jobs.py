@@ -3,9 +3,8 @@
 POS and ledger files land in per-extract folders (or match a glob); each job
 reads them as file streams with the declared schemas, resolves codes against
 the repaired location dimension (a static, broadcast lookup), and writes with
-exactly-once bookkeeping: the Parquet file sink's commit log for appends, and
-merges published by one commit file (:mod:`tillroll.streaming.merge`) for keyed
-tables. Checkpoints and tables live under a state folder on shared storage,
+exactly-once bookkeeping: the Parquet file sink's commit log for appends, and a
+folder per micro-batch (:mod:`tillroll.streaming.merge`) for keyed tables. Checkpoints and tables live under a state folder on shared storage,
 so a stopped job restarts where it left off.
 
 Jobs run with ``availableNow``: they consume everything that has landed, in
@@ -18,19 +17,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillroll.config import new_run_folder
 from tillroll.functions.columns import sum_money, week_start
-from tillroll.operators.conform import POS_FEEDS, Feed, normalize_feed
+from tillroll.operators.conform import POS_FEEDS, Feed, normalize_feed, resolve_location, union_all
 from tillroll.operators.dimension import CODE_COLUMNS
 from tillroll.operators.ledger import classify_accounts
 from tillroll.operators.measures import prime_cost_pct
 from tillroll.plans.conformance import DIMENSION_COLUMNS
 from tillroll.plans.model import PnlModel
-from tillroll.sources.extracts import Extracts, landing_pattern
+from tillroll.sources.extracts import Extracts, delivery_schema, landing_pattern
 from tillroll.sources.schemas import EXTRACTS, NET_MONEY
 from tillroll.streaming.merge import KeyedTable, merge_batches
 
@@ -43,8 +43,8 @@ class StreamRun:
     state_dir: str
     max_files_per_trigger: int | None = None
 
-    def source(self, spark: SparkSession, table: str) -> DataFrame:
-        reader = spark.readStream.schema(EXTRACTS[table])
+    def source(self, spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
+        reader = spark.readStream.schema(schema or EXTRACTS[table])
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         return reader.parquet(landing_pattern(self.landing_dir, table))
@@ -133,7 +133,7 @@ def streaming_conformed_sales(spark: SparkSession, source_dir: str, landing_dir:
 
 def weekly_sales_table(path: str) -> KeyedTable:
     schema = "location_key bigint, week_start_date date, transactions bigint, net_sales decimal(38,2)"
-    return KeyedTable(path, schema, ("location_key", "week_start_date"), "week_start_date", ("transactions", "net_sales"))
+    return KeyedTable(path, schema, ("location_key", "week_start_date"), ("transactions", "net_sales"))
 
 
 def streaming_weekly_sales_upsert(spark: SparkSession, source_dir: str, landing_dir: str | None = None,
@@ -161,7 +161,7 @@ def streaming_weekly_sales_upsert(spark: SparkSession, source_dir: str, landing_
 
 def weekly_costs_table(path: str) -> KeyedTable:
     schema = "location_key bigint, week_start_date date, postings bigint, cogs decimal(38,2), labor decimal(38,2)"
-    return KeyedTable(path, schema, ("location_key", "week_start_date"), "week_start_date", ("postings", "cogs", "labor"))
+    return KeyedTable(path, schema, ("location_key", "week_start_date"), ("postings", "cogs", "labor"))
 
 
 def streaming_ledger_costs_by_week(spark: SparkSession, source_dir: str, landing_dir: str | None = None,
@@ -197,7 +197,6 @@ def weekly_pnl_table(path: str) -> KeyedTable:
         "location_key bigint, week_start_date date, net_sales decimal(38,2), cogs decimal(38,2), labor decimal(38,2), "
         "prime_cost_pct double",
         ("location_key", "week_start_date"),
-        "week_start_date",
         ("net_sales", "cogs", "labor"),
         derived=(("prime_cost_pct", prime_cost_pct),),
     )
@@ -249,7 +248,7 @@ def streaming_weekly_pnl(spark: SparkSession, source_dir: str, landing_dir: str
 
 def orphan_totals_table(path: str) -> KeyedTable:
     schema = "feed string, source_code string, orphan_rows bigint, orphan_net_sales decimal(38,2)"
-    return KeyedTable(path, schema, ("feed", "source_code"), "feed", ("orphan_rows", "orphan_net_sales"))
+    return KeyedTable(path, schema, ("feed", "source_code"), ("orphan_rows", "orphan_net_sales"))
 
 
 def streaming_orphan_monitor(spark: SparkSession, source_dir: str, landing_dir: str | None = None,
@@ -284,7 +283,7 @@ def streaming_orphan_monitor(spark: SparkSession, source_dir: str, landing_dir:
                 totals = rows.groupBy(F.lit(feed.name).alias("feed"), "source_code").agg(
                     F.count(F.lit(1)).alias("orphan_rows"), sum_money("net_sales").alias("orphan_net_sales")
                 )
-                table.merge(totals, batch_id)
+                table.merge(totals, batch_id, feed.name)
             finally:
                 batch.unpersist()
 
@@ -300,45 +299,68 @@ def quarantined_rows(spark: SparkSession, state_dir: str, table: str) -> DataFra
     )
 
 
+def delivered_weeks_table(path: str) -> KeyedTable:
+    schema = (
+        "location_key bigint, week_start_date date, received_date date, transactions bigint, net_sales decimal(38,2), latest_date date"
+    )
+    return KeyedTable(path, schema, ("location_key", "week_start_date", "received_date", "latest_date"), ("transactions", "net_sales"))
+
+
+def closed_weeks(delivered: DataFrame, lateness_days: int) -> DataFrame:
+    """Weeks that have closed, with the sales that came in time.
+
+    ``delivered`` has totals per location, week and delivery (``received_date``)
+    with the ``latest_date`` among them. A week closes with the delivery that
+    brings the latest business date so far to ``lateness_days`` after its end;
+    what later deliveries bring for it is dropped. Deliveries count in the
+    order of their dates, however the stream's batches cut them.
+    """
+    by_day = delivered.groupBy("received_date").agg(F.max("latest_date").alias("latest"))
+    # One row per delivery; a range of rows is the calendar's length at most.
+    order = Window.orderBy("received_date")
+    seen = by_day.select(
+        "received_date", F.max("latest").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("seen_before"),
+        F.max("latest").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("seen"),
+    )
+    closes = F.date_add("week_start_date", 7 + lateness_days)
+    in_time = F.coalesce(F.col("seen_before") < closes, F.lit(True))
+    return (
+        delivered.join(seen, "received_date").where((F.col("seen") >= closes) & in_time)
+        .groupBy("location_key", "week_start_date")
+        .agg(F.sum("transactions").alias("transactions"), sum_money("net_sales").alias("net_sales"))
+    )
+
+
 def streaming_weekly_sales_with_watermark(
     spark: SparkSession, source_dir: str, landing_dir: str | None = None, state_dir: str | None = None,
     max_files_per_trigger: int | None = None, lateness_days: int = 7,
 ) -> DataFrame:
-    """Weekly location sales that close each week after a lateness allowance.
-
-    Event time is the business date. Spark keeps a week's running totals in
-    its state store until the watermark (latest date seen minus
-    ``lateness_days``) passes the week's end; then the week is emitted once,
-    appended to the sink, and its state dropped. Rows dated in a week that
-    has already closed are dropped. Weeks still open when the input ends stay
-    in state until later data moves the watermark.
+    """Weekly location sales from POS rows as they are delivered, closing each week after a lateness allowance.
+
+    Both delivery tables are read as streams. Each micro-batch is reduced to
+    totals per location, week and delivery, which are stored; closed weeks are
+    read off these, and weeks still open are left out. Rows without a location
+    or a business date neither count nor close a week.
     """
     run = _run(spark, landing_dir, source_dir, state_dir, max_files_per_trigger, "streaming_weekly_watermark")
     model = _stored_model(spark, source_dir, run)
-    sink = run.table("weekly_sales_closed")
-    # Windows of seven days starting on Mondays (the epoch is a Thursday).
-    week = F.window("event_time", "7 days", "7 days", "4 days")
-    closed = (
-        _conformed_stream(model, run)
-        .where(F.col("transaction_date").isNotNull())
-        # Midnight UTC of the business date, whatever the session time zone.
-        .withColumn("event_time", F.timestamp_seconds(F.unix_date("transaction_date").cast("bigint") * 86400))
-        .withWatermark("event_time", f"{lateness_days} days")
-        .groupBy("location_key", week.alias("week"))
-        .agg(F.count(F.lit(1)).alias("transactions"), sum_money("net_sales").alias("net_sales"))
-        .select(
-            "location_key",
-            F.date_from_unix_date(F.floor(F.unix_seconds(F.col("week.start")) / 86400).cast("int"))
-            .alias("week_start_date"),
-            "transactions",
-            "net_sales",
+    table = delivered_weeks_table(run.table("weekly_sales_by_delivery"))
+
+    def totals(batch: DataFrame) -> DataFrame:
+        return (
+            batch.where(F.col("transaction_date").isNotNull())
+            .groupBy("location_key", week_start("transaction_date").alias("week_start_date"), "received_date")
+            .agg(F.count(F.lit(1)).alias("transactions"), sum_money("net_sales").alias("net_sales"), F.max("transaction_date").alias("latest_date"))
         )
-    )
+
+    received = {"received_date": F.col("received_date")}
+    streams = []
+    for feed in POS_FEEDS:
+        rows = normalize_feed(run.source(spark, f"{feed.name}_deliveries", delivery_schema(feed.name)), feed, received)
+        streams.append(resolve_location(rows, model.lookup([feed.dim_code])))
     writer = (
-        closed.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", run.checkpoint("weekly_sales_closed"))
-        .outputMode("append")
+        union_all(streams).writeStream.foreachBatch(merge_batches(table, totals))
+        .option("checkpointLocation", run.checkpoint("weekly_sales_by_delivery"))
     )
     run.run(writer)
-    return spark.read.parquet(sink)
+    return closed_weeks(table.current(spark), lateness_days)

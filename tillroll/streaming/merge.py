@@ -1,25 +1,13 @@
-"""Merge micro-batch totals into a stored, keyed Parquet table that survives a stop at any point.
+"""Stored, keyed totals that micro-batches add to, each exactly once.
 
-The table is cut into parts by one of its keys (a week, a feed). Each micro-batch:
-
-1. reduces its rows to totals per key (partial aggregation, so a hot key is
-   collapsed before the shuffle);
-2. reads only the stored parts that it touches and adds its totals to them;
-3. writes these parts to a new folder, beside the ones in use;
-4. publishes them all at once: a commit file, renamed into place, lists the
-   folder of every part and the micro-batch that wrote it.
-
-A job that stops before the rename leaves the table as it was, and the replayed
-batch merges anew. One that stops after it finds its own number on its parts
-and adds nothing, as Structured Streaming replays a batch with the same number
-and input. Folders no longer listed stay for readers that still use them; their
-age limit is up to the storage.
+A micro-batch is reduced to totals per key, written to a folder of its own that
+its number names. Reading sums the folders. Structured Streaming replays a
+stopped batch with the same number and input, so the replay replaces what the
+first attempt left. No batch reads or rewrites what others wrote.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -30,87 +18,34 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table of ``schema`` (DDL) keyed by ``keys`` and cut into parts by ``partition``.
+    """A stored table of ``schema`` (DDL) keyed by ``keys``.
 
-    ``partition`` is one of the keys, a date or plain name that is never null.
     ``measures`` are additive columns: counts add, sums add with null meaning
-    "no value yet". ``derived`` computes further columns from the merged
-    measures (a ratio is recomputed from stored sums, never averaged).
+    "no value yet". ``derived`` computes further columns from the summed
+    measures (a ratio is recomputed from sums, never averaged).
     """
 
     path: str
     schema: str
     keys: tuple[str, ...]
-    partition: str
     measures: tuple[str, ...]
     derived: tuple[tuple[str, Callable[[], Column]], ...] = ()
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The table as last published; without rows before the first batch that has any."""
-        return self._rows(spark, self._parts(spark)[1])
-
-    def merge(self, totals: DataFrame, batch_id: int) -> None:
-        """Merge one batch's totals (``keys`` + ``measures``) into the stored table."""
-        # Totals are one row per key: small next to the batch, and used twice.
-        totals = totals.persist()
-        try:
-            commit, parts = self._parts(totals.sparkSession)
-            folder = self.write_parts(totals, batch_id, parts)
-            if folder:
-                self._publish(totals.sparkSession, commit + 1, parts | folder)
-        finally:
-            totals.unpersist()
-
-    def write_parts(self, totals: DataFrame, batch_id: int, parts: dict[str, dict]) -> dict[str, dict]:
-        """Write the parts that ``totals`` changes to a new folder and return their entries, not yet published."""
-        # Their number is bounded by the calendar or the feeds, not by the data volume.
-        part = F.col(self.partition).cast("string")
-        touched = [r[0] for r in totals.select(part).distinct().collect()]
-        open_parts = [p for p in touched if p not in parts or parts[p]["batch"] != batch_id]
-        if not open_parts:
-            return {}
-        stored = self._rows(totals.sparkSession, {p: parts[p] for p in open_parts if p in parts})
-        merged = self._add(stored, totals.where(part.isin(open_parts)))
+        """One row per key over all batches; none before the first batch that has any."""
+        types = {f.name: f.dataType for f in StructType.fromDDL(self.schema)}
+        kept = StructType([f for f in StructType.fromDDL(self.schema) if f.name in (*self.keys, *self.measures)])
+        folder = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        written = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+        rows = spark.read.schema(kept).parquet(self.path) if written else spark.createDataFrame([], kept)
+        merged = rows.groupBy(*self.keys).agg(*[F.sum(m).cast(types[m]).alias(m) for m in self.measures])
         for name, expr in self.derived:
             merged = merged.withColumn(name, expr())
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        merged.withColumn("_part", part).write.partitionBy("_part").parquet(folder)
-        return {p: {"folder": f"{folder}/_part={p}", "batch": batch_id} for p in open_parts}
-
-    def _rows(self, spark: SparkSession, parts: dict[str, dict]) -> DataFrame:
-        if not parts:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(StructType.fromDDL(self.schema)).parquet(*(p["folder"] for p in parts.values()))
-
-    def _add(self, base: DataFrame, fresh: DataFrame) -> DataFrame:
-        """Stored and batch rows stacked and summed per key; null only when neither side has a value."""
-        columns = [*self.keys, *self.measures]
-        types = {m: base.schema[m].dataType for m in self.measures}
-        stacked = base.select(*columns).unionByName(fresh.select(*columns))
-        return stacked.groupBy(*self.keys).agg(*[F.sum(m).cast(types[m]).alias(m) for m in self.measures])
-
-    def _folder(self, spark: SparkSession):
-        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits")
-        return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _parts(self, spark: SparkSession) -> tuple[int, dict[str, dict]]:
-        """Number of the last commit and the parts that it lists."""
-        folder, files = self._folder(spark)
-        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
-        last = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
-        if not last:
-            return 0, {}
-        return last, json.loads(spark.read.text(f"{self.path}/commits/{last}.json", wholetext=True).first()[0])
+        return merged.select(*types)
 
-    def _publish(self, spark: SparkSession, commit: int, parts: dict[str, dict]) -> None:
-        folder, files = self._folder(spark)
-        path = spark._jvm.org.apache.hadoop.fs.Path
-        draft, final = path(folder, f"{uuid.uuid4().hex}.draft"), path(folder, f"{commit}.json")
-        out = files.create(draft)
-        out.write(bytearray(json.dumps(parts).encode()))
-        out.close()
-        if files.exists(final) or not files.rename(draft, final):
-            raise RuntimeError(f"another job published commit {commit} of {self.path}")
+    def merge(self, totals: DataFrame, batch_id: int, stream: str = "all") -> None:
+        """Store one batch's totals (``keys`` + ``measures``). Streams that share the table number their batches apart."""
+        totals.select(*self.keys, *self.measures).write.mode("overwrite").parquet(f"{self.path}/stream={stream}/batch={batch_id}")
 
 
 def merge_batches(table: KeyedTable, totals: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
