@@ -6,7 +6,7 @@ generation and never cross into Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.sources.schemas import SUM_MONEY
@@ -41,6 +41,11 @@ def sum_money(c: str | Column) -> Column:
     return F.sum(_col(c)).cast(SUM_MONEY)
 
 
+def sum_money_over(c: str | Column, window: WindowSpec) -> Column:
+    """:func:`sum_money` over a window."""
+    return F.sum(_col(c)).over(window).cast(SUM_MONEY)
+
+
 def blank_add(*cols: str | Column) -> Column:
     """Add values treating null as absent: null only when every input is null."""
     cols = [_col(c) for c in cols]
