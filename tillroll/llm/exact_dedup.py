@@ -83,7 +83,8 @@ def duplicate_groups(
     """
     old_rows, new_rows = (stage(digests(d, id_col, text_col), "digests") for d in (snapshot, batch))
     old, new = stage(_groups(old_rows), "snapshot_groups"), stage(_groups(new_rows), "batch_groups")
-    filters = int(old.sparkSession.conf.get("spark.sql.shuffle.partitions")) + old.count() // KEYS_PER_FILTER
+    # Buckets follow the larger side, as a bucket's digests of either side are held by one task.
+    filters = int(old.sparkSession.conf.get("spark.sql.shuffle.partitions")) + max(old.count(), new.count()) // KEYS_PER_FILTER
     passed = screen(new, stage(build_filters(old, filters), "filters"), filters)
     held = old.select("sha256", F.col("n").alias("old_n"), F.col("last_id").alias("old_id"))
     hits = stage(

@@ -14,13 +14,19 @@ TITLES = {
     "n": "Dr|Prof",
 }
 TITLE = rf"\b(?:{'|'.join(TITLES.values())})\b"
+#: Names that are everyday words too: times of the year, qualities, colours, verbs. Alone and without a title they are taken for the word.
+ORDINARY = (
+    "April August June May March Monday Friday Sunday Summer Winter Spring Long Short Small Little Rich Strong Good Best Sharp "
+    "Black Brown Gray Green White Hope Grace Faith Joy Will Mark Bill Page Price Rice Wood Stone Hill Field Lake Day"
+).split()
 NAME = rf"(?!{TITLE})\p{{Lu}}\p{{L}}+(?:-\p{{Lu}}\p{{L}}+)?"
+#: Repeated parts never give characters back and addresses only start where a word does, so any text takes linear time.
 ENTITIES = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){3}(?!\w)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)",
-    "person": rf"(?:{TITLE}\.? )+{NAME}(?: {NAME})?",
+    "person": rf"(?:{TITLE}\.? )++{NAME}(?: {NAME})?",
 }
 ANY = "|".join(f"(?:{p})" for p in ENTITIES.values())
 
@@ -50,15 +56,16 @@ def _kind(value: Column) -> Column:
 
 def _entity(kind: Column, value: Column) -> Column:
     """What makes two mentions the same entity: digits, or letters without case and title."""
-    name = F.regexp_replace(F.lower(value), rf"(?iu)^(?:{TITLE}\.? )+", "")
+    name = F.regexp_replace(F.lower(value), rf"(?iu)^(?:{TITLE}\.? )++", "")
     return F.when(kind.isin("card", "phone"), F.regexp_replace(value, r"\D", "")).when(kind == "person", name).otherwise(F.lower(value))
 
 
 def _pattern(text: Column) -> Column:
     """What to replace in a text: every kind of mention, and the names after its titles wherever they stand, whole or in part."""
     titled = F.regexp_extract_all(text, F.lit(ENTITIES["person"]), F.lit(0))
-    names = F.transform(titled, lambda x: F.regexp_replace(x, rf"^(?:{TITLE}\.? )+", ""))
-    forms = F.array_distinct(F.concat(names, F.flatten(F.transform(names, lambda x: F.split(x, " ")))))
+    names = F.transform(titled, lambda x: F.regexp_replace(x, rf"^(?:{TITLE}\.? )++", ""))
+    parts = F.filter(F.flatten(F.transform(names, lambda x: F.split(x, " "))), lambda x: ~x.isin(ORDINARY))
+    forms = F.array_distinct(F.concat(F.filter(names, lambda x: x.contains(" ")), parts))
     longest_first = F.array_sort(forms, lambda a, b: F.char_length(b) - F.char_length(a))
     again = F.concat(F.lit(rf"{ANY}|(?<![\p{{L}}\p{{N}}_])(?=\p{{Lu}})(?iu:"), F.array_join(longest_first, "|"), F.lit(r")(?![\p{L}\p{N}_])"))
     return F.when(F.size(forms) > 0, again).otherwise(ANY)
@@ -110,7 +117,7 @@ def _surrogate(key: str) -> Column:
     body = F.concat(F.substring("entity", 1, 1), F.substring(digits, 2, 14))
     luhn = sum((F.pmod(d * 2, F.lit(10)) + F.floor(d * 2 / 10) if i % 2 == 0 else d) for i in range(15) for d in [F.substring(body, i + 1, 1).cast("int")])
     card = F.concat(body, F.pmod(10 - F.pmod(luhn, F.lit(10)), F.lit(10)).cast("string"))
-    phone = F.concat(F.substring("entity", 1, 1), F.substr(digits, F.lit(2), size - 1))
+    phone = F.concat(F.substring("entity", 1, 1), F.substr(digits, F.lit(2), size - 1 + longer))
 
     def person(script: str) -> Column:
         given = F.when(F.col("gender") == "m", _pick(digest, 1, GIVEN[script]["m"])).when(F.col("gender") == "f", _pick(digest, 1, GIVEN[script]["f"])).otherwise(_pick(digest, 1, GIVEN[script]["n"]))
@@ -149,8 +156,8 @@ def assign_surrogates(entities: DataFrame, key: str, max_attempts: int = 64) ->
 def _in_format(kind: Column, value: Column, entity: Column, surrogate: Column) -> Column:
     """The surrogate as this mention is written: digits between its own signs, a name after its own title and as short."""
     signs = F.split(value, r"\d", -1)
-    digits = F.array_join(F.zip_with(signs, F.split(surrogate, "(?<=.)(?=.)"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    title = F.regexp_extract(value, rf"^(?:{TITLE}\.? )+", 0)
+    digits = F.array_join(F.zip_with(signs, F.split(surrogate, "(?<=.)(?=.)"), lambda a, b: F.concat(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))), "")
+    title = F.regexp_extract(value, rf"^(?:{TITLE}\.? )++", 0)
     at = F.array_position(F.split(entity, " "), _entity(kind, value)).cast("int")
     name = F.when(at > 0, F.get(F.split(surrogate, " "), at - 1)).otherwise(surrogate)
     return F.when(kind.isin("card", "phone"), digits).when(kind == "person", F.concat(title, name)).otherwise(surrogate)
@@ -161,7 +168,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
 
     E-mail addresses, IPv4 addresses, payment cards, international phone
     numbers and names after a title are replaced, and these names also where
-    they stand in the same text without title or in part. Mentions of one entity
+    they stand in the same text without title or in part; a part that is one of
+    ORDINARY, such as a month, is only replaced after a title. Mentions of one entity
     get one surrogate in every document, and different entities different ones;
     a part of a name gets the same part of the surrogate.
     Texts without a mention, null and empty ones included, pass unchanged and

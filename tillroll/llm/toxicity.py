@@ -73,24 +73,30 @@ def _predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     return out.drop("features", "raw", "p", "said")
 
 
-def fit_chain(rows: DataFrame, categories: dict[str, str] = CATEGORIES) -> dict[str, PipelineModel]:
-    """One linear model per category, in order.
-
-    A later model is trained on probabilities that earlier models gave for
-    documents they had not seen, as it will meet them in use: each fold is
-    scored by a model of the other folds. The model that scores new documents
-    is fitted on all rows.
+def fit_chain(rows: DataFrame, vocabulary: list[str], categories: dict[str, str] = CATEGORIES) -> dict[str, PipelineModel]:
+    """One linear model per category, in order, on the presence of the words of ``vocabulary``.
+
+    ``rows`` has doc_id, text, fold and a label per category. A later model is
+    trained on probabilities that earlier models gave for documents they had not
+    seen, as it will meet them in use: each fold is scored by models of the
+    other folds, whose words are chosen from the other folds too. The model that
+    scores new documents is fitted on all rows.
     """
     models: dict[str, PipelineModel] = {}
+    if len(categories) > 1:
+        chosen = [choose_words(rows.where(F.col("fold") != k), categories) for k in range(FOLDS)]
+        folds = [stage(_word_vectors(rows, words), "fold_rows") for words in chosen]
+    rows = stage(_word_vectors(rows, vocabulary), "training_rows")
     for name in categories:
         earlier, last = list(models), name == list(categories)[-1]
         models[name] = _fit(rows, name, earlier)
         if not last:
             scored = [
-                _predict(_fit(rows.where(F.col("fold") != k), name, earlier), rows.where(F.col("fold") == k), name)
-                for k in range(FOLDS)
+                _predict(_fit(own.where(F.col("fold") != k), name, earlier), own.where(F.col("fold") == k), name)
+                for k, own in enumerate(folds)
             ]
-            rows = stage(reduce(DataFrame.unionByName, scored), "training_rows")
+            unseen = stage(reduce(DataFrame.unionByName, scored).select("doc_id", f"p_{name}"), "unseen_scores")
+            rows, folds = rows.join(unseen, "doc_id"), [own.join(unseen, "doc_id") for own in folds]
     return models
 
 
@@ -106,7 +112,7 @@ def score(docs: DataFrame, labels: DataFrame, categories: dict[str, str] = CATEG
         return docs.select("doc_id", *(F.lit(None).cast("double").alias(f"p_{n}") for n in categories))
     vocabulary = choose_words(rows, categories)
     scored = _word_vectors(docs.select("doc_id", "text"), vocabulary)
-    for name, model in fit_chain(stage(_word_vectors(rows, vocabulary), "training_rows"), categories).items():
+    for name, model in fit_chain(rows, vocabulary, categories).items():
         scored = _predict(model, scored, name)
     return scored.drop("words")
 
