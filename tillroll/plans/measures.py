@@ -28,7 +28,7 @@ from tillroll.operators.measures import (
     week_measures,
 )
 from tillroll.plans.common import as_date
-from tillroll.plans.model import PnlModel
+from tillroll.plans.model import Dates, PnlModel
 
 Date = str | dt.date | None
 
@@ -455,8 +455,8 @@ def cost_credits_by_location_week(spark: SparkSession, source_dir: str) -> DataF
 
 
 def _filtered_sales(model: PnlModel, attributes: Sequence[str], brand: str | None, region: str | None,
-                    location_key: int | None = None) -> DataFrame:
-    rows = model.conformed(tuple(dict.fromkeys([*attributes, "brand", "region"])))
+                    location_key: int | None = None, dates: Dates | None = None) -> DataFrame:
+    rows = model.conformed(tuple(dict.fromkeys([*attributes, "brand", "region"])), dates=dates)
     if brand is not None:
         rows = rows.where(F.col("brand") == F.lit(brand))
     if region is not None:
@@ -470,6 +470,12 @@ def _span(model: PnlModel, start: Date, end: Date):
     return model.calendar_span(as_date(start), as_date(end))
 
 
+def _week_of(span: tuple[dt.date, dt.date], as_of: Date) -> tuple[dt.date, dt.date] | None:
+    """The days of the current week that the calendar has."""
+    week = anchor_week(*span, as_date(as_of))
+    return (max(week, span[0]), min(week + dt.timedelta(days=6), span[1])) if week else None
+
+
 #: Any one day: the calendar of a delivery without dated facts, whose measures have no rows.
 NO_FACTS = (dt.date(2000, 1, 3), dt.date(2000, 1, 3))
 
@@ -479,7 +485,7 @@ def current_week_sales(spark: SparkSession, source_dir: str, as_of: Date = None,
     """Net sales per location for the whole calendar week of the latest date in context."""
     model = PnlModel.from_folder(spark, source_dir)
     span = _span(model, start, end) or NO_FACTS
-    rows = model.conformed()
+    rows = model.conformed(dates=_week_of(span, as_of))
     return current_week(rows, ["location_key"], span, as_of=as_date(as_of))
 
 
@@ -488,7 +494,7 @@ def current_week_sales_by_brand(spark: SparkSession, source_dir: str, as_of: Dat
     """Current-week net sales per brand; brand and region filters never move the anchor."""
     model = PnlModel.from_folder(spark, source_dir)
     span = _span(model, start, end) or NO_FACTS
-    rows = _filtered_sales(model, ("brand",), brand, region)
+    rows = _filtered_sales(model, ("brand",), brand, region, dates=_week_of(span, as_of))
     return current_week(rows, ["brand"], span, as_of=as_date(as_of))
 
 
@@ -497,7 +503,7 @@ def rolling_4wk_avg_by_location(spark: SparkSession, source_dir: str, anchor: Da
     """Average weekly net sales per location over the 28 days ending at the anchor."""
     model = PnlModel.from_folder(spark, source_dir)
     span = _span(model, start, end) or NO_FACTS
-    rows = model.conformed()
+    rows = model.conformed(dates=rolling_range(*span, as_date(anchor)))
     return rolling_average(rows, ["location_key"], span, as_date(anchor)).select(
         "location_key", "sales_in_range", "weeks", "avg_weekly_sales"
     )
@@ -508,7 +514,7 @@ def rolling_4wk_avg_by_brand(spark: SparkSession, source_dir: str, anchor: Date
     """Rolling four-week average per brand, weeks counted at brand level."""
     model = PnlModel.from_folder(spark, source_dir)
     span = _span(model, start, end) or NO_FACTS
-    rows = model.conformed(("brand",))
+    rows = model.conformed(("brand",), dates=rolling_range(*span, as_date(anchor)))
     return rolling_average(rows, ["brand"], span, as_date(anchor)).select(
         "brand", "sales_in_range", "weeks", "avg_weekly_sales"
     )
@@ -518,7 +524,7 @@ def rolling_avg_trend_daily(spark: SparkSession, source_dir: str, start: Date =
     """The rolling four-week average per location with every calendar day as the anchor."""
     model = PnlModel.from_folder(spark, source_dir)
     span = _span(model, start, end) or NO_FACTS
-    rows = model.conformed()
+    rows = model.conformed(dates=span)
     return rolling_trend(rows, ["location_key"], span)
 
 
@@ -526,7 +532,7 @@ def rolling_avg_trend_weekly(spark: SparkSession, source_dir: str, start: Date =
     """The rolling four-week average per location anchored at each week's last calendar day."""
     model = PnlModel.from_folder(spark, source_dir)
     span = _span(model, start, end) or NO_FACTS
-    rows = model.conformed().where(F.col("transaction_date").between(*map(F.lit, span)))
+    rows = model.conformed(dates=span)
     return weekly_rolling_average(rows, ["location_key"], span[1])
 
 
@@ -547,16 +553,12 @@ def current_week_vs_rolling_avg(spark: SparkSession, source_dir: str, as_of: Dat
         )
         return out.withColumn("ratio", ratio("current_week_sales", "avg_weekly_sales"))
     anchor = as_date(as_of) or span[1]
-    week = anchor_week(span[0], span[1], anchor)
-    current = (max(week, span[0]), min(week + dt.timedelta(days=6), span[1])) if week else None
-    reach = rolling_range(span[0], span[1], anchor)
+    current, reach = _week_of(span, anchor), rolling_range(*span, anchor)
     timed = [r for r in (current, reach) if r is not None]
-    rows = model.conformed()
     if timed:
-        rows = rows.where(F.col("transaction_date").between(
-            F.lit(min(r[0] for r in timed)), F.lit(max(r[1] for r in timed))))
+        rows = model.conformed(dates=(min(r[0] for r in timed), max(r[1] for r in timed)))
     else:
-        rows = rows.where(F.lit(False))
+        rows = model.conformed().where(F.lit(False))
     out = week_measures(daily_totals(rows, ["location_key"]), ["location_key"], current, reach)
     return (
         out.where((F.col("_current_rows") > 0) | (F.col("weeks") > 0))
@@ -586,29 +588,27 @@ def pnl_report(spark: SparkSession, source_dir: str, brand: str | None = None, r
     """
     model = PnlModel.from_folder(spark, source_dir)
     start, end = as_date(start), as_date(end)
-    sales = _filtered_sales(model, ("brand",), brand, region, location_key)
-    costs = model.ledger_fact()
+    costs = model.ledger_fact((start, end))
     if brand is not None:
         costs = costs.where(F.col("brand") == F.lit(brand))
     if region is not None:
         costs = costs.where(F.col("region") == F.lit(region))
     if location_key is not None:
         costs = costs.where(F.col("location_key") == F.lit(location_key))
-    in_range = _between("posting_date", start, end)
-    costs = costs.where(in_range) if in_range is not None else costs
 
-    span = model.calendar_span()
+    if end is not None and model.holds_day(end):
+        # The anchor is known, and no fact lies outside the calendar: its ends needn't be looked for.
+        span = (end - dt.timedelta(days=27), end + dt.timedelta(days=6))
+    else:
+        span = model.calendar_span()
     anchor = (end or span[1]) if span else None
-    week = anchor_week(span[0], span[1], anchor) if span else None
-    current = (max(week, span[0]), min(week + dt.timedelta(days=6), span[1])) if week else None
-    reach = rolling_range(span[0], span[1], anchor) if span else None
+    current, reach = (_week_of(span, anchor), rolling_range(*span, anchor)) if span else (None, None)
 
     # Read every sales day any measure needs, and no other.
     timed = [r for r in (current, reach) if r is not None]
-    if start is not None or end is not None:
-        low = None if start is None else min([start, *(r[0] for r in timed)])
-        high = None if end is None else max([end, *(r[1] for r in timed)])
-        sales = sales.where(_between("transaction_date", low, high))
+    low = None if start is None else min([start, *(r[0] for r in timed)])
+    high = None if end is None else max([end, *(r[1] for r in timed)])
+    sales = _filtered_sales(model, ("brand",), brand, region, location_key, (low, high))
     daily = daily_totals(sales, ["brand", "location_key"]).withColumnsRenamed({"net_sales": "_s", "rows": "_n"})
     return _level_pnl(daily, costs, start, end, current, reach)
 

@@ -17,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.config import broadcast_max_rows, fits_broadcast, maybe_broadcast
+from tillroll.config import broadcast_max_rows, fits_broadcast, folder_exists, maybe_broadcast
 from tillroll.functions.columns import week_start
 from tillroll.operators.calendar import date_dimension
 from tillroll.operators.conform import POS_FEEDS, Feed, normalize_feed, orphan_rows, resolve_location, union_all
@@ -26,6 +26,30 @@ from tillroll.operators.ledger import ledger_fact, ledger_orphans
 from tillroll.sources.extracts import Extracts
 
 Extra = Callable[[Feed], Mapping[str, Column]]
+#: First and last day of a range; an open end is null.
+Dates = tuple[dt.date | None, dt.date | None]
+
+#: Stored facts, calendar and dimension as written, for readers that open them later.
+STORED = {
+    "fct_sales": "location_key bigint, transaction_date date, net_sales decimal(13,2), location_name string, brand string, "
+    "region string, week_start_date date",
+    "fct_gl": "location_key bigint, posting_date date, account_code int, amount decimal(12,2), cogs_amount decimal(12,2), "
+    "labor_amount decimal(12,2), brand string, region string, week_start_date date",
+    "dim_date": "date date, week_start_date date",
+    "repaired_dimension": "location_key bigint, location_name string, brand string, region string, toast_loc_id string, qu_store_code string",
+}
+
+
+def within(rows: DataFrame, date: str, dates: Dates | None) -> DataFrame:
+    """``rows`` whose ``date`` lies in the range; all of them without one."""
+    low, high = dates or (None, None)
+    rows = rows if low is None else rows.where(F.col(date) >= F.lit(low))
+    return rows if high is None else rows.where(F.col(date) <= F.lit(high))
+
+
+def read_stored(spark: SparkSession, model_dir: str, name: str) -> DataFrame:
+    """A table written by ``refresh_pnl_model``; one without rows reads too."""
+    return spark.read.schema(STORED[name]).parquet(f"{model_dir.rstrip('/')}/{name}")
 
 
 class PnlModel:
@@ -53,6 +77,9 @@ class PnlModel:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, source_dir: str) -> "PnlModel":
+        """The model over the extracts in a folder, or the stored one if ``refresh_pnl_model`` wrote the folder."""
+        if folder_exists(spark, f"{source_dir.rstrip('/')}/dim_date"):
+            return StoredModel(spark, source_dir)
         return cls(spark, Extracts.read(spark, source_dir))
 
     # -- dimension -----------------------------------------------------------------
@@ -79,15 +106,16 @@ class PnlModel:
         lookup = self.lookup([feed.dim_code], attributes)
         return resolve_location(self.normalized(feed, extra), lookup)
 
-    def conformed(self, attributes: Sequence[str] = (), extra: Extra | None = None) -> DataFrame:
+    def conformed(self, attributes: Sequence[str] = (), extra: Extra | None = None, dates: Dates | None = None) -> DataFrame:
         """Conformed net sales: every POS row once per matching location, all feeds.
 
         Columns ``location_key, transaction_date, net_sales``, then the requested
-        dimension ``attributes`` and ``extra`` feed columns.
+        dimension ``attributes`` and ``extra`` feed columns. ``dates`` keeps only
+        a range of business days, ends included.
         """
         extra_names = list(extra(self.feeds[0]).keys()) if extra else []
         cols = ["location_key", "transaction_date", "net_sales", *attributes, *extra_names]
-        return union_all([self.resolved(f, attributes, extra).select(*cols) for f in self.feeds])
+        return within(union_all([self.resolved(f, attributes, extra).select(*cols) for f in self.feeds]), "transaction_date", dates)
 
     def orphans(self, feed: Feed, extra: Extra | None = None) -> DataFrame:
         """One feed's normalized rows that match no location (null codes included)."""
@@ -107,9 +135,9 @@ class PnlModel:
 
     # -- ledger -----------------------------------------------------------------------
 
-    def ledger_fact(self) -> DataFrame:
-        """Postings resolved through either POS code, costs positive and split."""
-        return ledger_fact(self.extracts.r365_gl_entries, self.lookup(CODE_COLUMNS, ("brand", "region")))
+    def ledger_fact(self, dates: Dates | None = None) -> DataFrame:
+        """Postings resolved through either POS code, costs positive and split; of a range of days if ``dates`` is given."""
+        return within(ledger_fact(self.extracts.r365_gl_entries, self.lookup(CODE_COLUMNS, ("brand", "region"))), "posting_date", dates)
 
     def ledger_orphans(self) -> DataFrame:
         return ledger_orphans(self.extracts.r365_gl_entries, self.lookup(CODE_COLUMNS))
@@ -144,6 +172,11 @@ class PnlModel:
             return None
         return row["lo"], row["hi"]
 
+    def holds_day(self, day: dt.date) -> bool:
+        """Whether the calendar has ``day``; facts are read only until one is found on either side of it."""
+        facts = self.fact_dates()
+        return not any(facts.where(side).isEmpty() for side in (F.col("d") >= F.lit(day), F.col("d") <= F.lit(day)))
+
     def calendar_span(self, start: dt.date | None = None, end: dt.date | None = None) -> tuple[dt.date, dt.date] | None:
         """The reporting span: explicit ends where given, else the facts' own bounds."""
         if start is not None and end is not None:
@@ -158,3 +191,36 @@ class PnlModel:
         if span is None:
             return self.spark.createDataFrame([], "date date, week_start_date date")
         return date_dimension(self.spark, *span)
+
+
+class StoredModel(PnlModel):
+    """The model read from the tables of ``refresh_pnl_model``.
+
+    It serves the reports on conformed sales, costs and the calendar, which
+    then read the weeks that they need and no raw extract.
+    """
+
+    def __init__(self, spark: SparkSession, model_dir: str):
+        self.spark, self.model_dir = spark, model_dir
+
+    @cached_property
+    def dimension(self) -> DataFrame:
+        return read_stored(self.spark, self.model_dir, "repaired_dimension")
+
+    def _weeks(self, name: str, date: str, dates: Dates | None) -> DataFrame:
+        """A fact's rows of a range of days. The weeks are named too, as they are the folders that get read."""
+        low, high = dates or (None, None)
+        monday = low and low - dt.timedelta(days=low.weekday())
+        return within(within(read_stored(self.spark, self.model_dir, name), "week_start_date", (monday, high)), date, dates)
+
+    def conformed(self, attributes: Sequence[str] = (), extra: Extra | None = None, dates: Dates | None = None) -> DataFrame:
+        if extra:
+            raise ValueError("the stored model has no further columns of the feeds; give the folder of the extracts")
+        return self._weeks("fct_sales", "transaction_date", dates).select("location_key", "transaction_date", "net_sales", *attributes)
+
+    def ledger_fact(self, dates: Dates | None = None) -> DataFrame:
+        return self._weeks("fct_gl", "posting_date", dates)
+
+    def fact_dates(self) -> DataFrame:
+        """The stored calendar has every day between the facts' first and last."""
+        return read_stored(self.spark, self.model_dir, "dim_date").select(F.col("date").alias("d"))

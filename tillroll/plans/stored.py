@@ -8,25 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import new_run_folder
+from tillroll.functions.columns import week_start
 from tillroll.operators.measures import pnl, weekly_rolling_average
 from tillroll.plans.common import as_date
-from tillroll.plans.tables import STORED, refresh_pnl_model
+from tillroll.plans.model import StoredModel
+from tillroll.plans.tables import refresh_pnl_model
 
 #: Days of sales in a rolling average.
 ROLLING_DAYS = 28
 
 
-def read_stored(spark: SparkSession, model_dir: str, name: str) -> DataFrame:
-    """A table written by ``refresh_pnl_model``; one without rows reads too."""
-    return spark.read.schema(STORED[name]).parquet(f"{model_dir.rstrip('/')}/{name}")
-
-
-def _dated(fact: DataFrame, date: str, low: dt.date, high: dt.date) -> DataFrame:
-    """Rows of a range of dates. The weeks are named too, as they are the folders that get read."""
-    weeks = F.col("week_start_date").between(F.lit(low - dt.timedelta(days=low.weekday())), F.lit(high))
-    return fact.where(weeks & F.col(date).between(F.lit(low), F.lit(high)))
-
-
 def stored_trend(
     spark: SparkSession, model_dir: str, start: str | dt.date, end: str | dt.date, brand: str | None = None,
     region: str | None = None, location_key: int | None = None,
@@ -37,20 +28,21 @@ def stored_trend(
     reach back before ``start`` and ends with the calendar at the latest.
     """
     start, end = as_date(start), as_date(end)
-    last = read_stored(spark, model_dir, "dim_date").agg(F.max("date")).first()[0]
-    until = min(end, last) if last else end
+    model = StoredModel(spark, model_dir)
+    span = model.calendar_span()
+    until = min(end, span[1]) if span else end
 
-    def chosen(name: str) -> DataFrame:
-        rows = read_stored(spark, model_dir, name)
+    def chosen(rows: DataFrame) -> DataFrame:
         for column, value in (("brand", brand), ("region", region), ("location_key", location_key)):
             rows = rows if value is None else rows.where(F.col(column) == F.lit(value))
         return rows
 
-    sales = chosen("fct_sales")
-    by_week = pnl(
-        _dated(sales, "transaction_date", start, until), _dated(chosen("fct_gl"), "posting_date", start, until), ["region", "week_start_date"]
-    )
-    rolling = weekly_rolling_average(_dated(sales, "transaction_date", start - dt.timedelta(days=ROLLING_DAYS + 6), until), ["region"], until, ROLLING_DAYS)
+    def sales(since: dt.date) -> DataFrame:
+        rows = model.conformed(("brand", "region"), dates=(since, until))
+        return chosen(rows).withColumn("week_start_date", week_start("transaction_date"))
+
+    by_week = pnl(sales(start), chosen(model.ledger_fact((start, until))), ["region", "week_start_date"])
+    rolling = weekly_rolling_average(sales(start - dt.timedelta(days=ROLLING_DAYS + 6)), ["region"], until, ROLLING_DAYS)
     rolling = rolling.toDF("_region", "_week", "avg_weekly_sales")
     same = F.col("region").eqNullSafe(F.col("_region")) & (F.col("week_start_date") == F.col("_week"))
     return by_week.join(rolling, same, "left").drop("_region", "_week")

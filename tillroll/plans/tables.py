@@ -30,14 +30,6 @@ LEDGER_FACT_COLUMNS = [
     "location_key", "posting_date", "week_start_date", "account_code", "amount", "cogs_amount", "labor_amount",
     "brand", "region",
 ]
-#: Stored facts and calendar as written, for readers that open them later.
-STORED = {
-    "fct_sales": "location_key bigint, transaction_date date, net_sales decimal(13,2), location_name string, brand string, "
-    "region string, week_start_date date",
-    "fct_gl": "location_key bigint, posting_date date, account_code int, amount decimal(12,2), cogs_amount decimal(12,2), "
-    "labor_amount decimal(12,2), brand string, region string, week_start_date date",
-    "dim_date": "date date, week_start_date date",
-}
 WEEKLY_PNL_COLUMNS = ["brand", "location_key", "week_start_date", "net_sales", "cogs", "labor", "prime_cost_pct"]
 
 

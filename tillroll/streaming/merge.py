@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.config import folder_exists
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -35,9 +37,7 @@ class KeyedTable:
         """One row per key over all batches; none before the first batch that has any."""
         types = {f.name: f.dataType for f in StructType.fromDDL(self.schema)}
         kept = StructType([f for f in StructType.fromDDL(self.schema) if f.name in (*self.keys, *self.measures)])
-        folder = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        written = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
-        rows = spark.read.schema(kept).parquet(self.path) if written else spark.createDataFrame([], kept)
+        rows = spark.read.schema(kept).parquet(self.path) if folder_exists(spark, self.path) else spark.createDataFrame([], kept)
         merged = rows.groupBy(*self.keys).agg(*[F.sum(m).cast(types[m]).alias(m) for m in self.measures])
         for name, expr in self.derived:
             merged = merged.withColumn(name, expr())
