@@ -37,6 +37,8 @@ STORED = {
     "labor_amount decimal(12,2), brand string, region string, week_start_date date",
     "dim_date": "date date, week_start_date date",
     "repaired_dimension": "location_key bigint, location_name string, brand string, region string, toast_loc_id string, qu_store_code string",
+    "weekly_pnl": "brand string, location_key bigint, week_start_date date, net_sales decimal(38,2), cogs decimal(38,2), labor decimal(38,2), "
+    "prime_cost_pct double",
 }
 
 

@@ -153,8 +153,37 @@ def accrue_costs_from_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return accrue_costs(daily)
 
 
-def refresh_pnl_model(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """End-to-end refresh from raw extracts to the reporting model.
+def refresh_pnl_model(spark: SparkSession, source_dir: str, target: str | None = None, facts_by: str = "week_start_date") -> DataFrame:
+    """End-to-end refresh from the raw extracts in a folder to the reporting model; see :func:`refresh_model`."""
+    return refresh_model(spark, Extracts.read(spark, source_dir), _target(spark, target, "pnl_model"), facts_by)
+
+
+def refuse_conflicts(crosswalk: DataFrame) -> None:
+    """Fail if the crosswalk gives a location more than one code."""
+    conflicts = crosswalk_conflicts(crosswalk).limit(1).collect()
+    if conflicts:
+        raise ValueError(f"crosswalk maps location_key {conflicts[0]['location_key']} to more than one code")
+
+
+def calendar_of(spark: SparkSession, sales: DataFrame, costs: DataFrame) -> DataFrame:
+    """Every day between the first and last date of the facts."""
+    dates = sales.select(F.col("transaction_date").alias("d")).unionByName(costs.select(F.col("posting_date").alias("d")))
+    low, high = dates.agg(F.min("d"), F.max("d")).first()
+    return spark.createDataFrame([], "date date, week_start_date date") if low is None else date_dimension(spark, low, high)
+
+
+def weekly_pnl_of_facts(sales: DataFrame, costs: DataFrame) -> DataFrame:
+    """The stored weekly P&L from the stored facts."""
+    dated = (sales.where(F.col("transaction_date").isNotNull()), costs.where(F.col("posting_date").isNotNull()))
+    return pnl(*dated, ["brand", "location_key", "week_start_date"]).select(*WEEKLY_PNL_COLUMNS)
+
+
+def refresh_model(spark: SparkSession, extracts: Extracts, root: str, facts_by: str = "week_start_date") -> DataFrame:
+    """Write every table of the reporting model under ``root``; report their rows.
+
+    ``facts_by`` is the column whose values are the facts' folders: the week,
+    for reports that read few weeks, or ``location_key``, for a model in which
+    the mapping of single locations is to be corrected.
 
     Steps: read the extracts with declared schemas; refuse a conflicting
     crosswalk before any table is touched; write the repaired dimension;
@@ -167,12 +196,7 @@ def refresh_pnl_model(spark: SparkSession, source_dir: str, target: str | None =
     table is replaced whole, so a rerun, also after a stop part-way, leaves
     the same tables with nothing missing or repeated.
     """
-    root = _target(spark, target, "pnl_model")
-    extracts = Extracts.read(spark, source_dir)
-    conflicts = crosswalk_conflicts(extracts.qu_location_crosswalk).limit(1).collect()
-    if conflicts:
-        raise ValueError(f"crosswalk maps location_key {conflicts[0]['location_key']} to more than one code")
-
+    refuse_conflicts(extracts.qu_location_crosswalk)
     paths = {name: f"{root}/{name}" for name in
              ("repaired_dimension", "validation", "fct_sales", "fct_gl", "dim_date", "weekly_pnl")}
 
@@ -182,27 +206,11 @@ def refresh_pnl_model(spark: SparkSession, source_dir: str, target: str | None =
     model = PnlModel(spark, extracts, dimension=dimension)
 
     write_table(conformed_sales_validation_of(model), paths["validation"])
-    sales = write_table(model.sales_fact(), paths["fct_sales"], "week_start_date").select(SALES_FACT_COLUMNS)
-    costs = write_table(model.ledger_fact(), paths["fct_gl"], "week_start_date").select(LEDGER_FACT_COLUMNS)
-
-    bounds = (
-        sales.select(F.col("transaction_date").alias("d"))
-        .unionByName(costs.select(F.col("posting_date").alias("d")))
-        .agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-        .first()
-    )
-    if bounds["lo"] is None:
-        calendar = spark.createDataFrame([], "date date, week_start_date date")
-    else:
-        calendar = date_dimension(spark, bounds["lo"], bounds["hi"])
-    write_table(calendar, paths["dim_date"])
-
-    weekly = pnl(
-        sales.where(F.col("transaction_date").isNotNull()),
-        costs.where(F.col("posting_date").isNotNull()),
-        ["brand", "location_key", "week_start_date"],
-    ).select(*WEEKLY_PNL_COLUMNS)
-    write_table(weekly, paths["weekly_pnl"])
+    sales = write_table(model.sales_fact(), paths["fct_sales"], facts_by).select(SALES_FACT_COLUMNS)
+    costs = write_table(model.ledger_fact(), paths["fct_gl"], facts_by).select(LEDGER_FACT_COLUMNS)
+
+    write_table(calendar_of(spark, sales, costs), paths["dim_date"])
+    write_table(weekly_pnl_of_facts(sales, costs), paths["weekly_pnl"])
 
     counts = [
         spark.read.parquet(path).groupBy().count().select(
