@@ -39,7 +39,7 @@ def choose_words(rows: DataFrame, categories: dict[str, str]) -> list[str]:
     chosen: set[str] = set()
     for name in labels:
         expected = F.col("df") * F.lit((total[name] or 0) / max(1, total["n"]))
-        gain = F.pow(F.col(name) - expected, 2) / (expected * (1 - F.col("df") / F.lit(total["n"] + 1.0)))
+        gain = F.try_divide(F.pow(F.col(name) - expected, 2), expected * (1 - F.col("df") / F.lit(total["n"] + 1.0)))
         best = counts.select("word", gain.alias("gain")).where(F.col("gain") >= MIN_GAIN).orderBy(F.desc("gain"), "word")
         chosen |= {r["word"] for r in best.limit(WORDS_PER_CATEGORY).collect()}
     return sorted(chosen)
@@ -69,7 +69,8 @@ def _fit(rows: DataFrame, name: str, earlier: list[str]) -> PipelineModel:
 
 
 def _predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    out = model.transform(rows).withColumn(f"p_{name}", F.get(vector_to_array("p"), F.lit(1)))
+    # A model that has only seen negative labels gives no second probability.
+    out = model.transform(rows).withColumn(f"p_{name}", F.coalesce(F.get(vector_to_array("p"), F.lit(1)), F.lit(0.0)))
     return out.drop("features", "raw", "p", "said")
 
 
@@ -106,15 +107,18 @@ def score(docs: DataFrame, labels: DataFrame, categories: dict[str, str] = CATEG
     Words count wherever they stand in the text, once each. Null and empty
     texts are scored as texts without words. Labels that are null or belong to
     no document are left out; without any usable label all probabilities are null.
+    A category that all labelled documents have, or none, is certain for every document.
     """
     rows = training_rows(docs, labels, categories)
     if rows.isEmpty():
         return docs.select("doc_id", *(F.lit(None).cast("double").alias(f"p_{n}") for n in categories))
-    vocabulary = choose_words(rows, categories)
+    share = rows.agg(*(F.avg(n).alias(n) for n in categories)).first().asDict()
+    open_ = {n: c for n, c in categories.items() if 0 < share[n] < 1}
+    vocabulary = choose_words(rows, open_)
     scored = _word_vectors(docs.select("doc_id", "text"), vocabulary)
-    for name, model in fit_chain(rows, vocabulary, categories).items():
+    for name, model in fit_chain(rows, vocabulary, open_).items():
         scored = _predict(model, scored, name)
-    return scored.drop("words")
+    return scored.select("doc_id", *((F.col(f"p_{n}") if n in open_ else F.lit(share[n]).alias(f"p_{n}")) for n in categories))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
