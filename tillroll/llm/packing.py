@@ -135,7 +135,7 @@ def pack(tokens: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             "doc_id", "ids", F.monotonically_increasing_id().alias("row"),
             F.floor(size / capacity).alias("full"), F.pmod(size, F.lit(capacity)).cast("int").alias("rest"),
         ),
-        "document_tokens",
+        "document_tokens", compression="zstd",
     )
     histogram = {r["rest"]: r["count"] for r in staged.groupBy("rest").count().collect()}
     placed, shared = place_lengths({length: n for length, n in histogram.items() if length}, capacity)
