@@ -16,12 +16,12 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _runs(words: Column, join) -> Column:
-    """``join`` over every run of SHINGLE_WORDS neighbours; fewer words give none."""
+def _runs(words: Column, join, length: int = SHINGLE_WORDS) -> Column:
+    """``join`` over every run of ``length`` neighbours; fewer words give none."""
 
     def runs(w: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(0), F.size(w)), lambda i: i <= F.size(w) - SHINGLE_WORDS)
-        return F.transform(starts, lambda i: join(*(F.get(w, i + k) for k in range(SHINGLE_WORDS))))
+        starts = F.filter(F.sequence(F.lit(0), F.size(w)), lambda i: i <= F.size(w) - length)
+        return F.transform(starts, lambda i: join(*(F.get(w, i + k) for k in range(length))))
 
     # The array of one element names the words, so that they are split once and not for every run.
     return F.flatten(F.transform(F.array(words), runs))
@@ -32,8 +32,8 @@ def shingle_hashes(text: Column) -> Column:
     return _runs(F.transform(_words(text), lambda w: F.xxhash64(w)), F.xxhash64)
 
 
-def shingle_texts(text: Column) -> Column:
-    return _runs(_words(text), lambda *w: F.concat_ws(" ", *w))
+def shingle_texts(text: Column, length: int = SHINGLE_WORDS) -> Column:
+    return _runs(_words(text), lambda *w: F.concat_ws(" ", *w), length)
 
 
 def item_sketches(items: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
@@ -61,7 +61,8 @@ def contained_items(
     the shingles' own words. Neither side is cut short, and the items are
     broadcast only when their staged table is small.
 
-    Null and empty texts and texts of fewer than five words match nothing.
+    Null and empty texts and texts of fewer than five words match nothing;
+    ``held_phrases`` finds items that short.
     Repeated rows give one pair; of different items with one id the best match
     counts. Documents without an id can't be named and are not reported.
     """
@@ -92,11 +93,36 @@ def contained_items(
     )
 
 
+def held_phrases(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Pairs (doc_id, item_id, containment) of test items of fewer than five words and the documents that hold them whole.
+
+    Such an item has no shingle, so all its words have to follow each other
+    in the document; containment is always 1. Documents are searched only for
+    phrases of the lengths that the items have. Null texts, texts without
+    words and documents without an id match nothing; repeated rows give one pair.
+    """
+    words = _words(F.col("text"))
+    phrases = stage(
+        benchmark.select("item_id", F.size(words).alias("n"), F.concat_ws(" ", words).alias("phrase"))
+        .where(F.col("n").between(1, SHINGLE_WORDS - 1)).distinct(),
+        "item_phrases",
+    )
+    lengths = sorted(r["n"] for r in phrases.select("n").distinct().collect())
+    runs = F.concat(F.array().cast("array<string>"), *(shingle_texts(F.col(text_col), n) for n in lengths))
+    held = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.explode(F.array_distinct(runs)).alias("phrase"))
+    return held.join(phrases, "phrase").select("doc_id", "item_id", F.lit(1.0).alias("containment")).distinct()
+
+
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """``docs`` without the documents that hold a test item."""
+    """``docs`` without the documents that hold a test item of at least five words.
+
+    Shorter phrases also occur by chance in clean text, so they drop nothing.
+    Rows without an id stay.
+    """
     return drop_ids(docs, stage(contained_items(docs, benchmark, min_containment).select("doc_id").distinct(), "leaks"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of the item found."""
-    return contained_items(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    docs, benchmark = read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet")
+    return contained_items(docs, benchmark).unionByName(held_phrases(docs, benchmark))

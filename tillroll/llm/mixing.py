@@ -21,6 +21,20 @@ MAX_STEPS = 40
 RUN_ROWS = 1_000_000
 
 
+def _numbered(sources: DataFrame) -> DataFrame:
+    """``sources`` with ``number``, the place by name from 0, null last.
+
+    Names are sorted in ranges, each numbered by itself and moved up by the
+    sizes of the ranges before it, so no task reads all sources.
+    """
+    name = F.col("source").asc_nulls_last()
+    ranges = stage(sources.repartitionByRange(name).withColumn("range", F.spark_partition_id()), "sources_by_name")
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    moved = ranges.groupBy("range").count().select("range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    within = F.row_number().over(Window.partitionBy("range").orderBy(name)) - 1
+    return ranges.withColumn("within", within).join(moved, "range").withColumn("number", F.col("within") + F.col("first")).drop("range", "within", "first")
+
+
 def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
     """Word target of each source: columns source, source_size, target.
 
@@ -29,10 +43,9 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, sha
     and the excess goes to the others by weight until none is above. Each round
     sends two sums to the driver, never the sources.
     """
-    by_name = Window.orderBy(F.col("source").asc_nulls_last())
     cycle = F.array(*map(F.lit, weights))
     own = stage(
-        sources.withColumn("weight", F.get(cycle, F.pmod(F.row_number().over(by_name) - 1, F.lit(len(weights)))))
+        _numbered(sources).withColumn("weight", F.get(cycle, F.pmod("number", F.lit(len(weights))).cast("int")))
         .withColumn("most", F.col("source_size") * F.lit(float(MAX_COPIES))),
         "sources",
     )
