@@ -6,8 +6,9 @@ cover): the position in the string whose GRAM bytes hash lowest. Neighbouring
 strings mostly share it, so a text falls into segments of strings with one
 sampled position, about forty to a segment. Equal strings always have equal
 samples at equal distance, so only segments around equal grams are compared:
-first whole, by one hash. Where whole segments differ, neighbouring strings are
-compared by the bytes that they all share, and one by one only where those repeat.
+first whole, by one hash. Where whole segments differ, they are cut into bands of
+neighbouring strings. Bands whose common bytes repeat are again compared whole, and
+string by string only where they differ.
 """
 
 from __future__ import annotations
@@ -115,7 +116,7 @@ def _spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _band_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Bands of up to BAND neighbouring strings, cut by distance to the sample, with a hash of their common bytes."""
+    """Bands of up to BAND neighbouring strings, cut by distance to the sample, with hashes of their common and of all their bytes."""
     for rows, raw, edges in _pieces(frames):
         ids, edge, place, first, count = _listed(rows, edges, "place", "start", "n")
         last = first + count - 1
@@ -125,7 +126,9 @@ def _band_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         end = place[owner] - band * BAND
         start = np.maximum(first[owner], end - BAND + 1)
         common = _hashes(raw, edge[owner] + end, edge[owner] + end + LENGTH - BAND + 1)
-        yield pd.DataFrame({"doc_id": ids[owner], "band": common ^ band, "start": start, "n": np.minimum(last[owner], end) - start + 1})
+        n = np.minimum(last[owner], end) - start + 1
+        whole = _hashes(raw, edge[owner] + start, edge[owner] + start + n + LENGTH - 1)
+        yield pd.DataFrame({"doc_id": ids[owner], "band": common ^ band, "whole": whole, "start": start, "n": n})
 
 
 def _string_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,20 +140,45 @@ def _string_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": ids[owner], "band": band[owner], "string": strings, "start": start})
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a staged table, with the shuffle files that made it given up.
+
+    Spark deletes a shuffle's files once the driver's garbage collector finds its
+    plan unused, which may take until the job ends. Asking for a collection after
+    each table keeps one table's shuffles on disk at a time instead of all.
+    """
+    table = stage(df, name, "zstd")
+    df.sparkSession._jvm.System.gc()
+    return table
+
+
 def _later_copies(docs: DataFrame) -> DataFrame:
     """Documents whose whole text is that of a document of smaller id: doc_id and bytes."""
-    texts = stage(docs.select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("bytes")), "text_digests")
+    texts = _written(docs.select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("bytes")), "text_digests")
     first = texts.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    return stage(texts.join(first, "digest").where("doc_id != first_id").select("doc_id", "bytes"), "whole_copies")
+    return _written(texts.join(first, "digest").where("doc_id != first_id").select("doc_id", "bytes"), "whole_copies")
 
 
 def _with_texts(docs: DataFrame, parts: DataFrame, name: str) -> DataFrame:
     """Texts with a list for each column of their ``parts`` (doc_id and further columns)."""
     fields = [c for c in parts.columns if c != "doc_id"]
-    by_doc = stage(parts.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("part")), name)
+    by_doc = _written(parts.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("part")), name)
     return docs.join(by_doc, "doc_id").select("doc_id", "text", *(F.col("part")[c].alias(c) for c in fields))
 
 
+def _compare_whole(units: DataFrame, key: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Runs of all ``units`` (doc_id, start, n, whole and the key) that are whole copies of an earlier one,
+    and the first unit of each kind whose key has several kinds: these may still share single strings.
+    """
+    others = [c for c in units.columns if c not in (key, "whole", "doc_id", "start")]
+    kinds = _written(
+        units.groupBy(key, "whole").agg(F.min(F.struct("doc_id", "start", *others)).alias("first"), F.count("*").alias("c")), name
+    )
+    later = units.join(kinds.where("c > 1"), [key, "whole"]).where("doc_id != first.doc_id or start != first.start")
+    mixed = kinds.groupBy(key).count().where("count > 1").select(key)
+    return later.select("doc_id", "start", "n"), kinds.join(mixed, key, "left_semi").select(key, "first.*")
+
+
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """Runs (doc_id, start, n) of strings that also start earlier, from ``docs`` (doc_id, text) without nulls.
 
@@ -166,32 +194,25 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
 
     rows = docs.mapInPandas(_segment_rows, "doc_id bigint, anchor bigint, whole bigint, place int, start int, n int")
     anchors = docs.mapInPandas(_anchor_rows, "anchor bigint")
-    again = stage(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated_grams")
-    seen = stage(rows.join(again, "anchor", "left_semi"), "repeated_segments")
-    kinds = stage(
-        seen.groupBy("anchor", "whole").agg(F.min(F.struct("doc_id", "start", "n", "place")).alias("first"), F.count("*").alias("c")),
-        "segment_kinds",
-    )
-    later = (
-        seen.join(kinds.where("c > 1"), ["anchor", "whole"])
-        .where("doc_id != first.doc_id or start != first.start").select("doc_id", F.struct("start", "n").alias("run"))
+    again = _written(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated_grams")
+    seen = _written(rows.join(again, "anchor", "left_semi"), "repeated_segments")
+    in_segments, segments_left = _compare_whole(seen, "anchor", "segment_kinds")
+
+    bands = _written(
+        _with_texts(docs, segments_left.drop("anchor"), "segments_to_compare")
+        .mapInPandas(_band_rows, "doc_id bigint, band bigint, whole bigint, start int, n int"),
+        "bands",
     )
+    shared = _written(bands.join(bands.groupBy("band").count().where("count > 1").select("band"), "band", "left_semi"), "shared_bands")
+    in_bands, bands_left = _compare_whole(shared, "band", "band_kinds")
 
-    # Other segments may still share single strings. The first of each kind stands for all of it.
-    mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
-    firsts = kinds.join(mixed, "anchor", "left_semi").select("first.*")
-    bands = stage(
-        _with_texts(docs, firsts, "segments_to_compare").mapInPandas(_band_rows, "doc_id bigint, band bigint, start int, n int"), "bands"
-    )
-    shared = bands.join(bands.groupBy("band").count().where("count > 1").select("band"), "band", "left_semi")
-    strings = stage(
-        _with_texts(docs, shared, "bands_to_compare").mapInPandas(_string_rows, "doc_id bigint, band bigint, string bigint, start int"),
+    strings = _written(
+        _with_texts(docs, bands_left, "bands_to_compare").mapInPandas(_string_rows, "doc_id bigint, band bigint, string bigint, start int"),
         "strings_to_compare",
     )
     earliest = strings.groupBy("band", "string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("c")).where("c > 1")
     single = strings.join(earliest, ["band", "string"]).where("doc_id != first.doc_id or start != first.start")
-    found = later.unionByName(single.select("doc_id", F.struct("start", F.lit(1).alias("n")).alias("run")))
-    return found.select("doc_id", "run.start", "run.n").unionByName(entire)
+    return in_segments.unionByName(in_bands).unionByName(single.select("doc_id", "start", F.lit(1).alias("n"))).unionByName(entire)
 
 
 def _without(text: str | None, runs: list | None) -> dict:
@@ -217,7 +238,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     own = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     runs = repeated_strings(own.where("doc_id is not null and text is not null"))
-    by_doc = stage(runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs")), "repeats")
+    by_doc = _written(runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs")), "repeats")
 
     @F.pandas_udf("n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     def without(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
