@@ -70,13 +70,15 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     distance between count vectors is a lower bound of the bit distance. Two
     vectors within ``max_bits`` share a cell within half that distance of
     both: every fingerprint enters the cells around it, one equi-join finds
-    the candidates and the exact bit distance decides.
+    the candidates and the exact bit distance decides. The cells take up many
+    times the room of the fingerprints they are made from, which Spark's size
+    estimate misses, so the join is always a sort-merge join.
     """
     near = prints.select("fingerprint", F.explode(_cells(F.col("fingerprint"), (max_bits + 1) // 2)).alias("cell"))
     a = near.select(F.col("fingerprint").alias("a"), "cell")
     b = near.select(F.col("fingerprint").alias("b"), "cell")
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return a.join(b, (a["cell"] == b["cell"]) & (F.col("a") < F.col("b")) & close).select("a", "b").distinct()
+    return a.join(b.hint("merge"), (a["cell"] == b["cell"]) & (F.col("a") < F.col("b")) & close).select("a", "b").distinct()
 
 
 def near_duplicates(
