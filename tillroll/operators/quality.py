@@ -66,23 +66,19 @@ def duplicate_ids(df: DataFrame, id_column: str) -> DataFrame:
 def control_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, filled values, distinct values and exact total per table and column; the total is null for text and dates.
 
-    Values are folded to one row each before they are counted, so a value on
-    most rows, or null, is combined in every task first.
+    Each column is read and folded to its distinct values by itself, so a task
+    holds the values of one column at a time and nothing else of its rows. A
+    value on most rows, or null, is combined in every task first.
     """
     parts = []
     for name, df in tables.items():
-        cells = []
         for field in df.schema:
-            number = F.col(field.name) if isinstance(field.dataType, NumericType) else F.lit(None)
-            value = F.col(field.name).cast("string")
-            cells.append(F.struct(F.lit(field.name).alias("column_name"), value.alias("value"), number.cast(SUM_MONEY).alias("number")))
-        counts = df.select(F.explode(F.array(*cells)).alias("cell")).groupBy("cell.column_name", "cell.value").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("cell.number").alias("total")
-        )
-        # A column of an empty table has a row too.
-        columns = df.sparkSession.createDataFrame([(c, None, 0, None) for c in df.columns], counts.schema)
-        parts.append(counts.unionByName(columns).select(F.lit(name).alias("table_name"), "*"))
-    return reduce(DataFrame.unionByName, parts).groupBy("table_name", "column_name").agg(
-        F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
-        F.count("value").alias("distinct_values"), F.sum("total").cast(SUM_MONEY).alias("total"),
-    )
+            counts = df.groupBy(F.col(field.name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            number = F.col("value") if isinstance(field.dataType, NumericType) else F.lit(None)
+            figures = counts.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
+                F.count("value").alias("distinct_values"), F.sum(number.cast(SUM_MONEY) * F.col("n")).cast(SUM_MONEY).alias("total"),
+            )
+            parts.append(figures.select(F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
