@@ -26,3 +26,17 @@ def test_a_correction_applies_once_and_a_conflict_changes_nothing(spark, edge, s
     refresh_model(spark, extracts, f"{scratch}/right")
     assert stored() == sorted(map(repr, spark.read.parquet(f"{scratch}/right/weekly_pnl").collect())) != before
     assert correct_mapping(spark, extracts, path).collect() == []
+
+
+def test_facts_by_location_are_listed_once_for_a_refresh_and_once_for_a_correction(spark, edge, scratch, monkeypatch):
+    extracts, path, opened = Extracts.read(spark, edge), f"{scratch}/listed", []
+    reader = type(spark.read)
+    read = reader.parquet
+    monkeypatch.setattr(reader, "parquet", lambda self, *paths, **options: opened.extend(paths) or read(self, *paths, **options))
+    for job in (
+        lambda: refresh_model(spark, replace(extracts, qu_location_crosswalk=extracts.qu_location_crosswalk.limit(0)), path, "location_key"),
+        lambda: correct_mapping(spark, extracts, path),
+    ):
+        opened.clear()
+        job()
+        assert [opened.count(f"{path}/{fact}") for fact in ("fct_sales", "fct_gl")] == [1, 1]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.config import new_run_folder
+from tillroll.config import folder_exists, new_run_folder
 from tillroll.operators.dimension import KEY, repair_dimension
 from tillroll.plans.conformance import DIMENSION_COLUMNS, conformed_sales_validation_of
 from tillroll.plans.model import PnlModel, StoredModel, read_stored
@@ -13,18 +15,26 @@ from tillroll.plans.tables import calendar_of, refuse_conflicts, weekly_pnl_of_f
 from tillroll.sources.extracts import Extracts
 
 MEASURES = ("net_sales", "cogs", "labor")
+#: Locations that lose all their rows are emptied by a small job each, so many at a time.
+EMPTIED_AT_ONCE = 8
 
 
 def _replace_locations(fact: DataFrame, path: str, touched: list[int]) -> None:
-    """Let ``fact`` replace what is stored of the ``touched`` locations; folders of others are neither read nor written."""
+    """Let ``fact`` replace what is stored of the ``touched`` locations; folders of others are neither read, listed nor written."""
     (
         fact.hint("rebalance", KEY).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(KEY).parquet(path)
     )
     spark = fact.sparkSession
-    left = {r[0] for r in spark.read.parquet(path).where(F.col(KEY).isin(touched)).select(KEY).distinct().collect()}
-    for key in left - {r[0] for r in fact.select(KEY).distinct().collect()}:
-        spark.createDataFrame([], fact.drop(KEY).schema).write.mode("overwrite").parquet(f"{path}/{KEY}={key}")
+    without_rows = set(touched) - {r[0] for r in fact.select(KEY).distinct().collect()}
+    nothing = spark.createDataFrame([], fact.drop(KEY).schema)
+
+    def empty(folder: str) -> None:
+        if folder_exists(spark, folder):
+            nothing.write.mode("overwrite").parquet(folder)
+
+    with ThreadPoolExecutor(EMPTIED_AT_ONCE) as pool:
+        list(pool.map(empty, [f"{path}/{KEY}={key}" for key in sorted(without_rows)]))
 
 
 def restated(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -57,10 +67,10 @@ def correct_mapping(spark: SparkSession, extracts: Extracts, model_dir: str) ->
     changed = dimension.join(old, KEY).where(~F.col("_old").eqNullSafe(F.col("qu_store_code"))).select(*DIMENSION_COLUMNS)
     # Keys of the locations that a correction touches: a part of the dimension, never of the facts.
     touched = [r[0] for r in changed.select(KEY).distinct().collect()]
-    own = F.col(KEY).isin(touched)
     before = write_table(read_stored(spark, model_dir, "weekly_pnl"), new_run_folder(spark, "weekly_pnl_before"))
     if not touched:
         return restated(before.limit(0), before.limit(0))
+    own = F.expr(f"{KEY} in ({', '.join(map(str, touched))})")
 
     model = PnlModel(spark, extracts, dimension=dimension.where(own))
     for name, fact in (("fct_sales", model.sales_fact()), ("fct_gl", model.ledger_fact())):

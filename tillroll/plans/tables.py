@@ -197,26 +197,24 @@ def refresh_model(spark: SparkSession, extracts: Extracts, root: str, facts_by:
     the same tables with nothing missing or repeated.
     """
     refuse_conflicts(extracts.qu_location_crosswalk)
-    paths = {name: f"{root}/{name}" for name in
-             ("repaired_dimension", "validation", "fct_sales", "fct_gl", "dim_date", "weekly_pnl")}
-
-    staged = PnlModel(spark, extracts)
-    write_table(staged.dimension.select(*DIMENSION_COLUMNS), paths["repaired_dimension"])
-    dimension = spark.read.parquet(paths["repaired_dimension"]).select(*DIMENSION_COLUMNS)
+    dimension = write_table(PnlModel(spark, extracts).dimension.select(*DIMENSION_COLUMNS), f"{root}/repaired_dimension")
     model = PnlModel(spark, extracts, dimension=dimension)
 
-    write_table(conformed_sales_validation_of(model), paths["validation"])
-    sales = write_table(model.sales_fact(), paths["fct_sales"], facts_by).select(SALES_FACT_COLUMNS)
-    costs = write_table(model.ledger_fact(), paths["fct_gl"], facts_by).select(LEDGER_FACT_COLUMNS)
+    validation = write_table(conformed_sales_validation_of(model), f"{root}/validation")
+    sales = write_table(model.sales_fact(), f"{root}/fct_sales", facts_by).select(SALES_FACT_COLUMNS)
+    costs = write_table(model.ledger_fact(), f"{root}/fct_gl", facts_by).select(LEDGER_FACT_COLUMNS)
 
-    write_table(calendar_of(spark, sales, costs), paths["dim_date"])
-    write_table(weekly_pnl_of_facts(sales, costs), paths["weekly_pnl"])
+    calendar = write_table(calendar_of(spark, sales, costs), f"{root}/dim_date")
+    weekly = write_table(weekly_pnl_of_facts(sales, costs), f"{root}/weekly_pnl")
 
+    # The tables as they were read back: opening the facts again would list all their folders again.
+    tables = {
+        "repaired_dimension": dimension, "validation": validation, "fct_sales": sales, "fct_gl": costs, "dim_date": calendar,
+        "weekly_pnl": weekly,
+    }
     counts = [
-        spark.read.parquet(path).groupBy().count().select(
-            F.lit(name).alias("table_name"), F.col("count").cast("bigint").alias("row_count")
-        )
-        for name, path in paths.items()
+        table.groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").cast("bigint").alias("row_count"))
+        for name, table in tables.items()
     ]
     out = counts[0]
     for part in counts[1:]:
