@@ -91,6 +91,10 @@ def near_duplicates(
     links. Only distinct fingerprints are compared, so exact copies cost
     nothing more. Null texts count as empty; texts without words link to each
     other. A null id stays in the result and never names a component.
+
+    Files of ids and repeated fingerprints are far smaller than their rows in
+    memory, so Spark would broadcast millions of them: joins with tables that
+    grow with the documents are sort-merge joins.
     """
     prints = stage(
         docs.select(F.col(id_col).alias("doc_id"), fingerprints(F.col(text_col), shingle_words).alias("fingerprint")),
@@ -100,12 +104,12 @@ def near_duplicates(
     links = linked_fingerprints(groups.select("fingerprint"), max_bits)
     # Components are over fingerprints, so that groups whose ids are all null take part.
     roots = components(links)
-    rooted = groups.join(roots, groups["fingerprint"] == roots["node"], "left").select(
+    rooted = groups.join(roots.hint("merge"), groups["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")
     )
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = rooted.join(smallest.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
